@@ -87,3 +87,25 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log with channel, shop and direction stripped of outer white space."""
     return cleaning.normalize_dimensions(read_interactions(spark, data_dir))
+
+
+def approx_distinct_customers_by_month_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rows and approximate distinct customers per calendar month and type."""
+    from churnscope.operators.approx import approx_customers_by_month_type
+
+    return approx_customers_by_month_type(clean_log(spark, data_dir))
+
+
+def approx_strong_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of days between consecutive strong interactions."""
+    from churnscope.operators.approx import approx_gap_quantiles
+
+    ctx = log_context(spark, data_dir)
+    return approx_gap_quantiles(cleaning.filter_strong_events(ctx.clean, ctx.event_types))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of churn probability per scoring run."""
+    from churnscope.operators.approx import approx_score_deciles
+
+    return approx_score_deciles(read_table(spark, data_dir, "churn_scores"))
