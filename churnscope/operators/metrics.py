@@ -230,3 +230,26 @@ def raise_if_failed(checked: DataFrame, what: str) -> None:
     bad = checked.where(~F.col("passed")).limit(1).count()
     if bad:
         raise QualityGateError(f"{what}: at least one row failed the check")
+
+
+def calibration_by_band(df: DataFrame, split: Sequence[str], bands: int = 10, score: str = C.PROBABILITY,
+                        label: str = C.LABEL) -> DataFrame:
+    """Reliability table: per split and probability band, mean predicted vs observed churn.
+
+    Band b covers [b/bands, (b+1)/bands), the last band includes 1.0.
+    """
+    band = F.least(F.floor(F.col(score) * F.lit(bands)), F.lit(bands - 1)).cast("int")
+    return df.groupBy(*split, band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(score).alias("mean_probability"),
+        F.avg(F.col(label).cast("double")).alias("observed_churn_rate"),
+    ).select(
+        *split,
+        "band",
+        (F.col("band") / F.lit(float(bands))).alias("band_lower"),
+        ((F.col("band") + 1) / F.lit(float(bands))).alias("band_upper"),
+        "n_rows",
+        "mean_probability",
+        "observed_churn_rate",
+        (F.col("observed_churn_rate") - F.col("mean_probability")).alias("calibration_gap"),
+    )

@@ -57,3 +57,8 @@ def prediction_quality_gate(spark: SparkSession, data_dir: str, min_roc: float |
     if fail:
         mt.raise_if_failed(stored, "prediction quality gate")
     return stored
+
+
+def calibration_by_probability_band(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Mean predicted probability against observed churn per probability band and split."""
+    return mt.calibration_by_band(_preds(spark, data_dir), SPLIT, bands)

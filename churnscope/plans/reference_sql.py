@@ -421,3 +421,11 @@ FROM best LEFT JOIN rev ON best.external_customerkey = rev.k GROUP BY 1
 """
 
 FEATURE_COLUMNS = feature_columns(C.DEFAULT_FEATURES)
+
+CALIBRATION_BY_PROBABILITY_BAND = """
+SELECT model_id, snapshot_time, band, band / 10.0 AS band_lower, (band + 1) / 10.0 AS band_upper, count(*) AS n_rows,
+       avg(churn_probability) AS mean_probability, avg(churn_label) AS observed_churn_rate,
+       avg(churn_label) - avg(churn_probability) AS calibration_gap
+FROM (SELECT *, CAST(least(floor(churn_probability * 10), 9) AS INTEGER) AS band FROM holdout_predictions)
+GROUP BY model_id, snapshot_time, band
+"""
