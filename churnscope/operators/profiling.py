@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import config as C
-from churnscope.functions.expressions import days_between, floor_days
+from churnscope.functions.expressions import days_between, floor_days, strip
 
 QUANTILES = (0.5, 0.75, 0.9, 0.95, 0.99)
 
@@ -24,17 +24,17 @@ QUANTILES = (0.5, 0.75, 0.9, 0.95, 0.99)
 # -- log summaries ----------------------------------------------------------------------
 
 
-def log_profile(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Rows before and after cleaning, distinct customers and types, time range."""
-    raw_n = raw.agg(F.count(F.lit(1)).alias("n_raw_rows"))
-    stats = clean.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(C.KEY).alias("n_customers"),
-        F.count_distinct(C.TYPE).alias("n_event_types"),
-        F.min(C.TIME).alias("first_event_time"),
-        F.max(C.TIME).alias("last_event_time"),
+def log_profile(raw: DataFrame) -> DataFrame:
+    """Rows before and after cleaning, distinct customers and types, time range (one pass)."""
+    valid = F.col(C.KEY).isNotNull() & F.col(C.TIME).isNotNull() & F.col(C.TYPE).isNotNull()
+    return raw.agg(
+        F.count(F.lit(1)).alias("n_raw_rows"),
+        F.count_if(valid).alias("n_rows"),
+        F.count_distinct(F.when(valid, strip(C.KEY))).alias("n_customers"),
+        F.count_distinct(F.when(valid, strip(C.TYPE))).alias("n_event_types"),
+        F.min(F.when(valid, F.col(C.TIME))).alias("first_event_time"),
+        F.max(F.when(valid, F.col(C.TIME))).alias("last_event_time"),
     )
-    return raw_n.crossJoin(stats)
 
 
 def top_event_types(clean: DataFrame, n: int = 15) -> DataFrame:
@@ -169,12 +169,15 @@ def order_follow_rate(clean: DataFrame, within_days: float = 7, n: int = 30,
     return out.select(C.TYPE, rate)
 
 
+def _gaps(strong: DataFrame) -> DataFrame:
+    """Every strong row with its floored gap from the key's previous strong row (null for the first)."""
+    with_prev = with_previous_time(strong.select(C.KEY, C.TIME), [C.KEY])
+    return with_prev.select(C.KEY, floor_days(F.col("_prev_t"), F.col(C.TIME)).alias("gap_days"))
+
+
 def strong_gaps(strong: DataFrame) -> DataFrame:
     """Floored whole-day gaps between consecutive strong rows of each key."""
-    with_prev = with_previous_time(strong.select(C.KEY, C.TIME), [C.KEY])
-    return with_prev.where(F.col("_prev_t").isNotNull()).select(
-        C.KEY, floor_days(F.col("_prev_t"), F.col(C.TIME)).alias("gap_days")
-    )
+    return _gaps(strong).where(F.col("gap_days").isNotNull())
 
 
 def _interpolated(values: Column, qs: Sequence[float]) -> Column:
@@ -183,16 +186,16 @@ def _interpolated(values: Column, qs: Sequence[float]) -> Column:
 
 
 def strong_event_gaps(strong: DataFrame, qs: Sequence[float] = QUANTILES) -> DataFrame:
-    """Pooled gap distribution: counts, mean, median and upper quantiles."""
-    gaps = strong_gaps(strong)
-    n_rows = strong.agg(F.count(F.lit(1)).alias("n_strong_rows"))
-    g = gaps.agg(
-        F.count(F.lit(1)).alias("n_gaps"),
-        F.avg(F.col("gap_days").cast("double")).alias("mean_gap"),
-        _interpolated(F.col("gap_days").cast("double"), qs).alias("_q"),
+    """Pooled gap distribution: counts, mean, median and upper quantiles (one aggregate)."""
+    gap = F.col("gap_days").cast("double")
+    g = _gaps(strong).agg(
+        F.count(F.lit(1)).alias("n_strong_rows"),
+        F.count(gap).alias("n_gaps"),
+        F.avg(gap).alias("mean_gap"),
+        _interpolated(gap, qs).alias("_q"),
     )
     names = ["median_gap", "q75", "q90", "q95", "q99"]
-    return n_rows.crossJoin(g).select(
+    return g.select(
         "n_strong_rows", "n_gaps", "mean_gap", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
     )
 

@@ -11,8 +11,7 @@ from churnscope.sources.tables import read_interactions, read_table
 
 def interaction_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after cleaning, customers, event types and time range."""
-    raw = read_interactions(spark, data_dir)
-    return pr.log_profile(raw, cleaning.clean_interactions(raw))
+    return pr.log_profile(read_interactions(spark, data_dir))
 
 
 def top_event_types(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
