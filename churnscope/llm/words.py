@@ -37,7 +37,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
 
 
-def _powers_to(n: int) -> np.ndarray:
+def powers_to(n: int) -> np.ndarray:
     global _powers
     if len(_powers) < n:
         grown = np.full(max(n, 2 * len(_powers)), _BASE)
@@ -101,7 +101,7 @@ def word_hashes(texts: Texts, fold_case: bool = True) -> tuple[np.ndarray, np.nd
     spans = np.diff(np.append(starts, len(texts.data)))
     within = np.arange(starts[0], len(texts.data), dtype=np.int64) - np.repeat(starts, spans)
     values = _LETTERS[fold_case][texts.data[starts[0] :]]
-    values *= _powers_to(int(spans.max()))[within]
+    values *= powers_to(int(spans.max()))[within]
     return mix(np.add.reduceat(values, starts - starts[0])), bounds
 
 
