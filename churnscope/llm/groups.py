@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
-from churnscope.session import checkpoint_dir
+from churnscope.llm.storage import stored
 
 
 def in_block_pairs(rows: DataFrame, parts: Column, item: str) -> DataFrame:
@@ -28,7 +28,6 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hands its larger neighbours, then its
     smaller ones, to the smallest. The number of rounds grows with the logarithm of the nodes.
     """
-    checkpoint_dir(links.sparkSession)
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     seen = None
     while True:
@@ -38,7 +37,7 @@ def components(links: DataFrame) -> DataFrame:
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(smallest, "a")
         small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", "m")).where("a <> b")
-        edges = small.distinct().checkpoint()
+        edges = stored(small.distinct())
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             break

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from churnscope.session import checkpoint_dir
+from churnscope.llm.storage import stored
 from churnscope.llm.words import texts_of, word_counts
 
 WEIGHTS = (5, 2, 1)
@@ -113,13 +113,12 @@ def copies(sizes: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame:
         .withColumn("share", F.greatest(rate - F.col("whole"), F.lit(0.0)))
         .drop("_source")
     )
-    checkpoint_dir(sizes.sparkSession)
     largest, size_of_group = int(targets.agg(F.max("documents")).first()[0] or 0), GROUP_DOCUMENTS
     settled = None
     while True:
         group = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("documents") / size_of_group))
         rounds = rows.groupBy("source", group.alias("_group")).applyInArrow(_settle(seed, largest <= size_of_group), rows.schema)
-        rounds = rounds.checkpoint()
+        rounds = stored(rounds)
         done = rounds.where("share in (0, 1)")
         settled = done if settled is None else settled.union(done)
         if largest <= size_of_group:
@@ -132,8 +131,7 @@ def copies(sizes: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame:
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 7) -> DataFrame:
     """docs with each row repeated, or left out, as its source's target asks; columns stay as they are."""
-    checkpoint_dir(docs.sparkSession)
-    sizes = document_sizes(docs).checkpoint()
+    sizes = stored(document_sizes(docs))
     taken = copies(sizes, source_targets(sizes, weights, most), seed).where("copies > 0")
     taken = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").cast("string").eqNullSafe(F.col("_source"))
@@ -143,8 +141,7 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:
     """Mix all documents to the target weights; shows what the mix takes of each."""
-    checkpoint_dir(spark)
-    sizes = document_sizes(spark.read.parquet(f"{data_dir}/documents.parquet")).checkpoint()
+    sizes = stored(document_sizes(spark.read.parquet(f"{data_dir}/documents.parquet")))
     return copies(sizes, source_targets(sizes)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from churnscope.llm.groups import Forest, components, in_block_pairs
+from churnscope.llm.storage import stored
 from churnscope.llm.words import shingles, texts_of, word_hashes
-from churnscope.session import checkpoint_dir
 
 WORDS = 5
 PERCENT = 80
@@ -132,13 +132,12 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     doc_id that links reach. Rows with the same doc_id are one document when it comes to links; a
     row without doc_id has no component. Other columns are not read.
     """
-    checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = docs.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary").checkpoint()
+    sets = stored(docs.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary"))
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     equal = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     blocks = components(candidates(docs.where("doc_id is not null"), words, percent)).withColumnRenamed("node", "doc_id")
-    members = equal.join(blocks, "doc_id").select("doc_id", "n_shingles", F.col("component").alias("group")).checkpoint()
+    members = stored(equal.join(blocks, "doc_id").select("doc_id", "n_shingles", F.col("component").alias("group")))
     groups = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles")).where("size > 1")
     parts = F.ceil(F.col("shingles") / TASK_SHINGLES)
     tasks = in_block_pairs(members.join(groups, "group").select("doc_id", "group", "shingles"), parts, "doc_id")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from churnscope.llm.groups import Forest, components, in_block_pairs
-from churnscope.session import checkpoint_dir
+from churnscope.llm.storage import stored
 
 LEAST_COSINE = 0.95
 TARGET_RECALL = 0.98
@@ -158,7 +158,6 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE, recall: float
     are not as long as most, link with nothing. Rows with the same vec_id count as vectors of
     their own. Other columns are not read.
     """
-    checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = rows.where(sound)
@@ -167,7 +166,7 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE, recall: float
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     usable = usable.where(F.size("vector") == width["n"])
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    distinct = distinct.select("id", "copies", "vector").checkpoint()
+    distinct = stored(distinct.select("id", "copies", "vector"))
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(CODEBOOK_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     index = vectors.sparkSession.sparkContext.broadcast(fit_index(_matrix(sample), distinct.count(), least, recall))
     placed = distinct.mapInArrow(_visit(index), "id long, copies long, vector array<double>, home long, cells array<long>")
@@ -175,7 +174,7 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE, recall: float
     sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), F.max(F.col("home") == F.col("cell")).alias("lived_in"))
     sizes = sizes.where("size > 1 and lived_in").drop("lived_in")
     tasks = in_block_pairs(placed.join(sizes, "cell"), F.ceil(F.col("size") / BLOCK_VECTORS), "id")
-    found = tasks.groupBy("cell", "pair", "parts").applyInArrow(_compare(least), "id long, links long, root long").checkpoint()
+    found = stored(tasks.groupBy("cell", "pair", "parts").applyInArrow(_compare(least), "id long, links long, root long"))
     joined = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = (
