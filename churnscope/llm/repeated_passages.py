@@ -82,7 +82,7 @@ def suffix_classes(data: np.ndarray, depth: int) -> np.ndarray:
     keys = np.zeros(len(data), np.uint64)
     for k in range(8):
         keys = keys << np.uint64(8) | padded[k : k + len(data)]
-    order, length = np.argsort(keys, kind="stable"), 8
+    order, length = np.argsort(keys), 8
     fresh = np.diff(keys[order], prepend=keys[order[:1]] + np.uint64(1)) != 0
     rank = np.empty(len(data), np.int64)
     rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(len(data)), 0))
@@ -91,7 +91,7 @@ def suffix_classes(data: np.ndarray, depth: int) -> np.ndarray:
         step = min(length, depth - length)
         open_ = open_[np.bincount(rank, minlength=len(data))[rank[open_]] > 1]
         after = np.where(open_ + step < len(data), rank[np.minimum(open_ + step, len(data) - 1)] + 1, 0)
-        order = np.lexsort((after, rank[open_]))
+        order = np.argsort(rank[open_] * (len(data) + 1) + after)
         old, new = rank[open_][order], after[order]
         changed = np.diff(old, prepend=-1) != 0
         group = np.maximum.accumulate(np.where(changed, np.arange(len(old)), 0))
