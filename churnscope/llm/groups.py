@@ -28,7 +28,7 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hands its larger neighbours, then its
     smaller ones, to the smallest. The number of rounds grows with the logarithm of the nodes.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
