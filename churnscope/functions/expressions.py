@@ -98,3 +98,9 @@ def valid_probability(p: Column | str) -> Column:
     """True when a score is finite and inside [0, 1]."""
     c = F.col(p) if isinstance(p, str) else p
     return c.isNotNull() & ~F.isnan(c) & (c >= 0.0) & (c <= 1.0)
+
+
+def moment(value) -> Column:
+    """A time without zone as a literal; its text form keeps the machine's own time zone out of it."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else value
+    return F.lit(None if text is None else str(text)).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnscope import config as C
 from churnscope.functions.expressions import (
+    moment,
     add_days,
     nan_to_null,
     parse_amount,
@@ -132,7 +133,7 @@ def slice_events(clean: DataFrame, snapshot, window_days: int = 30, horizon_days
     'history' (t <= S), 'trailing' (S - w < t <= S, so also history) and 'future'
     (S < t <= S + H). Rows in no slice are dropped.
     """
-    s = F.lit(snapshot).cast("timestamp_ntz") if not isinstance(snapshot, Column) else snapshot
+    s = moment(snapshot) if not isinstance(snapshot, Column) else snapshot
     t = F.col(C.TIME)
     slices = F.array_compact(
         F.array(

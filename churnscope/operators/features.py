@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from churnscope import config as C
 from churnscope.config import FeatureConfig
-from churnscope.functions.expressions import add_days, floor_days
+from churnscope.functions.expressions import add_days, floor_days, moment
 
 LONG = "long"
 
@@ -54,7 +54,7 @@ def feature_columns(cfg: FeatureConfig = C.DEFAULT_FEATURES) -> list[str]:
 def _ts(value) -> Column:
     if isinstance(value, Column):
         return value
-    return F.lit(value).cast("timestamp_ntz")
+    return moment(value)
 
 
 class LabelWindowNotObserved(ValueError):

@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from churnscope import config as C
 from churnscope.functions.expressions import zero_if_missing
 
-# Bundles are configuration-sized: a few folds of at most a few hundred terms.
-MAX_BUNDLE_TERMS = 100_000
-
 NON_FEATURES = (C.KEY, C.SNAPSHOT, C.LABEL)
 
 
@@ -150,16 +147,13 @@ TERMS_SCHEMA = (
 
 
 def bundle_from_tables(folds: DataFrame, terms: DataFrame, model_id: str) -> LinearBundle:
-    """Read one model's bundle from fold and term tables (size-checked before collecting)."""
+    """Read one model's bundle from fold and term tables."""
     t_rows = (
         terms.where(F.col("model_id") == model_id)
         .orderBy("fold", "position")
-        .limit(MAX_BUNDLE_TERMS + 1)
         .collect()
     )
-    if len(t_rows) > MAX_BUNDLE_TERMS:
-        raise ValueError("model bundle is too large")
-    f_rows = folds.where(F.col("model_id") == model_id).orderBy("fold").limit(1000).collect()
+    f_rows = folds.where(F.col("model_id") == model_id).orderBy("fold").collect()
     if not f_rows:
         raise ValueError(f"no model {model_id!r} in the fold table")
     out = []

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import config as C
-from churnscope.functions.expressions import risk_bucket, valid_probability
+from churnscope.functions.expressions import moment, risk_bucket, valid_probability
 
 
 class NonFiniteScoresError(ValueError):
@@ -25,7 +25,7 @@ def assign_buckets(scores: DataFrame) -> DataFrame:
 def latest_run(scores: DataFrame) -> DataFrame:
     """Rows of the latest scored_at run (the current score file)."""
     latest = scores.agg(F.max(C.SCORED_AT).alias("m")).first()["m"]
-    return scores.where(F.col(C.SCORED_AT) == F.lit(latest))
+    return scores.where(F.col(C.SCORED_AT) == moment(latest))
 
 
 def _rank_key(p: Column) -> Column:

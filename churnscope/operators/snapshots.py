@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import config as C
+from churnscope.functions.expressions import moment
 from churnscope.config import CalendarConfig
 
 
@@ -79,7 +80,7 @@ def snapshot_calendar(spark: SparkSession, test_snapshot: dt.datetime, min_time:
     generated on the executors with `range`, never from a driver-side list.
     """
     n = require_calendar(calendar_size(test_snapshot, min_time, cal))
-    test = F.lit(test_snapshot).cast("timestamp_ntz")
+    test = moment(test_snapshot)
     return spark.range(1, n + 1, numPartitions=1).select(
         F.col("id").cast("int").alias("k"),
         (test - F.make_dt_interval(F.col("id").cast("int") * F.lit(cal.step))).alias(C.SNAPSHOT),

@@ -47,9 +47,9 @@ def precision_at_contact_list(spark: SparkSession, data_dir: str, k: int = 5000)
 
 
 def prediction_quality_gate(spark: SparkSession, data_dir: str, min_roc: float | None = 0.7,
-                            min_pr: float | None = 0.5, fail: bool = False,
+                            min_pr: float | None = 0.5, fail: bool = True,
                             out: str | None = None) -> DataFrame:
-    """Worst split per model against the floors; written, then optionally raising on a miss."""
+    """Worst split per model against the floors; written, then raises if a model misses one."""
     preds = _preds(spark, data_dir)
     gate = mt.quality_gate(mt.roc_auc(preds, SPLIT), mt.average_precision(preds, SPLIT),
                            min_roc=min_roc, min_pr=min_pr)

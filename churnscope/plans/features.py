@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import config as C
+from churnscope.functions.expressions import moment
 from churnscope.config import CalendarConfig, FeatureConfig
 from churnscope.operators import cleaning, features as fe, snapshots as sn
 from churnscope.plans.common import LogContext, clean_log, log_context
@@ -217,7 +218,7 @@ def churn_rate_by_snapshot(spark: SparkSession, data_dir: str,
         F.count(F.lit(1)).alias("n_customers"), F.sum(C.LABEL).cast("long").alias("n_churned")
     )
     snaps = spark.range(0, n + 1, numPartitions=1).select(
-        (F.lit(t).cast("timestamp_ntz") - F.make_dt_interval(F.col("id").cast("int") * F.lit(cal.step))).alias(
+        (moment(t) - F.make_dt_interval(F.col("id").cast("int") * F.lit(cal.step))).alias(
             C.SNAPSHOT
         )
     )

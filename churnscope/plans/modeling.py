@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import config as C
+from churnscope.functions.expressions import moment
 from churnscope.config import CalendarConfig, ModelConfig
 from churnscope.operators import metrics as mt
 from churnscope.operators import model as md
@@ -183,15 +184,15 @@ def train_model(spark: SparkSession, ctx: LogContext, out: str | None = None,
     t = default_snapshot(ctx)
     rows = _stored_panel(spark, ctx, t, cal, include_test=True)
     design = _design(rows)
-    train = design.where(F.col(C.SNAPSHOT) < F.lit(t))
-    test = design.where(F.col(C.SNAPSHOT) == F.lit(t))
+    train = design.where(F.col(C.SNAPSHOT) < moment(t))
+    test = design.where(F.col(C.SNAPSHOT) == moment(t))
     cols = _inputs(design)
     const = tr.constant_columns(train, cols)
     kept = [c for c in cols if c not in const]
     fitted = tr.fit_calibrated(train, kept, C.PRODUCTION_MODEL, "churn_lr_calibrated", identity=PANEL_ID)
     bundle = fitted.bundle
     roc, pr = _metrics(_predict(test, bundle))
-    sides = design.groupBy(F.col(C.SNAPSHOT) == F.lit(t)).agg(
+    sides = design.groupBy(F.col(C.SNAPSHOT) == moment(t)).agg(
         F.count(F.lit(1)).alias("n"), F.avg(C.LABEL).alias("rate")
     ).collect()
     by_side = {bool(r[0]): r for r in sides}
@@ -254,7 +255,7 @@ def _backtest(spark: SparkSession, data_dir: str, pooled: bool, max_evals: int,
     if pooled:
         k_last = int((anchor - earliest) // dt.timedelta(days=step))
     rows = panel(ctx, anchor, CalendarConfig(step=step, warmup=warmup), include_test=True)
-    stored = write_and_reload(spark, rows.where(F.col(C.SNAPSHOT) >= F.lit(anchor - dt.timedelta(days=step * k_last))),
+    stored = write_and_reload(spark, rows.where(F.col(C.SNAPSHOT) >= moment(anchor - dt.timedelta(days=step * k_last))),
                               output_path(spark, "backtest_panel", run_scoped=True))
     design = _design(stored)
     cols = _inputs(design)
@@ -263,10 +264,10 @@ def _backtest(spark: SparkSession, data_dir: str, pooled: bool, max_evals: int,
         test_s = anchor - dt.timedelta(days=step * j)
         train_s = test_s - dt.timedelta(days=step)
         if pooled:
-            train = design.where((F.col(C.SNAPSHOT) < F.lit(test_s)) & (F.col(C.SNAPSHOT) >= F.lit(earliest)))
+            train = design.where((F.col(C.SNAPSHOT) < moment(test_s)) & (F.col(C.SNAPSHOT) >= moment(earliest)))
         else:
-            train = design.where(F.col(C.SNAPSHOT) == F.lit(train_s))
-        test = design.where(F.col(C.SNAPSHOT) == F.lit(test_s))
+            train = design.where(F.col(C.SNAPSHOT) == moment(train_s))
+        test = design.where(F.col(C.SNAPSHOT) == moment(test_s))
         const = tr.constant_columns(train, cols)
         kept = [c for c in cols if c not in const]
         fitted = tr.fit_calibrated(train, kept, cfg, "backtest", identity=PANEL_ID)
@@ -285,13 +286,13 @@ def _backtest(spark: SparkSession, data_dir: str, pooled: bool, max_evals: int,
     return write_and_reload(spark, table.coalesce(1), out or output_path(spark, name))
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str, max_evals: int = 3,
+def rolling_backtest(spark: SparkSession, data_dir: str, max_evals: int = 0,
                      cfg: ModelConfig = C.BACKTEST_MODEL, out: str | None = None) -> DataFrame:
     """Re-train on T - 30 days and test on T for monthly test snapshots, oldest first."""
     return _backtest(spark, data_dir, False, max_evals, cfg, out)
 
 
-def pooled_backtest(spark: SparkSession, data_dir: str, max_evals: int = 3,
+def pooled_backtest(spark: SparkSession, data_dir: str, max_evals: int = 0,
                     cfg: ModelConfig = C.BACKTEST_MODEL, out: str | None = None) -> DataFrame:
     """Expanding-window backtest: train on every calendar snapshot before each test snapshot."""
     return _backtest(spark, data_dir, True, max_evals, cfg, out)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import config as C
+from churnscope.functions.expressions import moment
 from churnscope.operators import metrics as mt
 from churnscope.operators import risk
 from churnscope.plans.common import clean_log
@@ -23,9 +24,9 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.latest_run(_scores(spark, data_dir))
 
 
-def score_finiteness_check(spark: SparkSession, data_dir: str, fail: bool = False,
+def score_finiteness_check(spark: SparkSession, data_dir: str, fail: bool = True,
                            out: str | None = None) -> DataFrame:
-    """Per scoring run: missing and non-finite probabilities; optionally raise after writing."""
+    """Per scoring run: missing and non-finite probabilities; written, then raises if any is found."""
     checked = write_and_reload(spark, risk.finiteness_by_run(_scores(spark, data_dir)),
                                out or output_path(spark, "score_finiteness_check"))
     if fail:
@@ -82,7 +83,7 @@ def current_score_upsert(spark: SparkSession, data_dir: str, out: str | None = N
     runs = [r[0] for r in scores.select(C.SCORED_AT).distinct().orderBy(C.SCORED_AT).collect()]
     current = None
     for i, run_at in enumerate(runs):
-        run = scores.where(F.col(C.SCORED_AT) == F.lit(run_at))
+        run = scores.where(F.col(C.SCORED_AT) == moment(run_at))
         write_table(risk.invalid_scores(run), os.path.join(base, "quarantine", f"run={i:05d}"))
         current = write_and_reload(spark, risk.merge_run(current, run), os.path.join(base, f"v{i:05d}"))
     if current is None:
@@ -98,8 +99,8 @@ def bucket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = [r[0] for r in scores.select(C.SCORED_AT).distinct().orderBy(F.desc(C.SCORED_AT)).limit(2).collect()]
     if len(runs) < 2:
         raise ValueError("bucket transitions need two scoring runs")
-    cur = scores.where(F.col(C.SCORED_AT) == F.lit(runs[0]))
-    prev = scores.where(F.col(C.SCORED_AT) == F.lit(runs[1]))
+    cur = scores.where(F.col(C.SCORED_AT) == moment(runs[0]))
+    prev = scores.where(F.col(C.SCORED_AT) == moment(runs[1]))
     return risk.bucket_transitions(prev, cur)
 
 

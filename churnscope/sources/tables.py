@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from churnscope import config as C
 
-# Largest event set we accept from a table: event sets are configuration, and
-# their members become column names, so they must stay small.
-MAX_EVENT_SET_SIZE = 1000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -49,15 +45,12 @@ def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
 def active_event_types(event_sets: DataFrame, set_name: str | None = None) -> tuple[str, ...]:
     """Members of the active event set (or of a named preset), sorted.
 
-    The event-set table is a small configuration table; its size is checked
-    before it is brought to the driver, since its members name feature columns.
+    Members name feature columns, so the set is read to the driver.
     """
     sel = event_sets.where(F.col("is_active")) if set_name is None else event_sets.where(
         F.col("set_name") == set_name
     )
-    rows = sel.select(C.TYPE).distinct().limit(MAX_EVENT_SET_SIZE + 1).collect()
-    if len(rows) > MAX_EVENT_SET_SIZE:
-        raise ValueError(f"event set has more than {MAX_EVENT_SET_SIZE} members")
+    rows = sel.select(C.TYPE).distinct().collect()
     types = tuple(sorted(r[0] for r in rows if r[0] is not None))
     if not types:
         raise ValueError("the event set has no members")

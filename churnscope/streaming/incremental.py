@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from churnscope import config as C
+from churnscope.functions.expressions import moment
 from churnscope.operators import cleaning
 
 PROGRESS_SCHEMA = "batch long, lo timestamp_ntz, hi timestamp_ntz, state string"
@@ -54,7 +55,7 @@ def load_increment(spark: SparkSession, source: DataFrame, target: str, batch_da
     written = 0
 
     def run(batch: int, lo, hi) -> None:
-        rows = source.where((F.col(C.LOADED_AT) > F.lit(lo)) & (F.col(C.LOADED_AT) <= F.lit(hi)))
+        rows = source.where((F.col(C.LOADED_AT) > moment(lo)) & (F.col(C.LOADED_AT) <= moment(hi)))
         clean = cleaning.clean_interactions(rows).select(*C.LOG_COLUMNS, C.LOADED_AT)
         clean.write.mode("overwrite").parquet(os.path.join(target, f"load_batch={batch:09d}"))
         _record(spark, target, batch, lo, hi, "done")
