@@ -23,6 +23,8 @@ WORDS = 5
 PERCENT = 80
 #: Shingles that one task compares, about; larger groups are split over several tasks.
 TASK_SHINGLES = 1_500_000
+#: Beyond so many candidates of one document, all its lists are merged instead of probed.
+PROBED = 8
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -103,14 +105,16 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
             break
         by_length = own[np.argsort(lengths[own], kind="stable")]
         short = len(own) - least_overlap(len(own), percent) + 1
-        near = np.unique(np.concatenate([holders[begins[r] : begins[r] + lengths[r]] for r in by_length[:short]]))
-        for other in near[roots[near] != roots[query]]:
-            if tree.roots()[other] == tree.roots()[query]:
-                continue
-            at = np.searchsorted(ranks[other], own)
-            common = np.count_nonzero(ranks[other][np.minimum(at, sizes[other] - 1)] == own)
-            if 100 * common >= percent * (sizes[query] + sizes[other] - common):
-                tree.join(np.array([query, other]))
+        merge = lambda ranks: np.concatenate([holders[begins[r] : begins[r] + lengths[r]] for r in ranks])
+        near = np.unique(merge(by_length[:short]))
+        near = near[roots[near] != roots[query]]
+        if len(near) > PROBED:
+            common = np.bincount(merge(own), minlength=len(sets))[near]
+        else:
+            common = np.array([np.isin(own, ranks[other], assume_unique=True).sum() for other in near], np.int64)
+        similar = near[100 * common >= percent * (sizes[query] + sizes[near] - common)]
+        if len(similar):
+            tree.join(np.append(similar, query))
     return tree.roots()
 
 
