@@ -23,6 +23,8 @@ WORDS = 5
 PERCENT = 80
 #: Shingles that one task compares, about; larger groups are split over several tasks.
 TASK_SHINGLES = 1_500_000
+#: Shingles of small groups that share a task, about.
+SHARD_SHINGLES = 400_000
 #: Beyond so many candidates of one document, all its lists are merged instead of probed.
 PROBED = 8
 
@@ -44,37 +46,29 @@ def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield shingles(hashes[first:last], words)
 
 
-def _describe(words: int):
+def _describe(words: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, needed, lists = [], [], [], []
             for own in _sets(batch.column(1), words):
+                overlap = least_overlap(len(own), percent)
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())], ["doc_id", "n_shingles", "digest"])
-
-    return describe
-
-
-def _post(words: int, percent: int):
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            needed, lists = [], []
-            for own in _sets(batch.column(1), words):
-                overlap = least_overlap(len(own), percent)
                 needed.append(1 + spare(overlap))  # a partner may be as small as the overlap
                 lists.append(own[: len(own) - overlap + 1 + spare(len(own))].view(np.int64))
             offsets = np.append(0, np.cumsum([len(own) for own in lists])).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(needed, pa.int32()), keys], ["doc_id", "needed", "keys"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(needed, pa.int32()), keys],
+                ["doc_id", "n_shingles", "digest", "needed", "keys"],
+            )
 
-    return post
+    return describe
 
 
-def candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) such that similar documents of docs (doc_id, text) are connected; others may be too."""
-    posted = docs.mapInArrow(_post(words, percent), "doc_id long, needed int, keys array<long>")
-    posted = posted.select("doc_id", "needed", F.explode("keys").alias("key"))
+def candidates(sets: DataFrame) -> DataFrame:
+    """Links (a, b) such that similar documents of sets (doc_id, needed, keys) are connected; others may be too."""
+    posted = sets.select("doc_id", "needed", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.count(F.lit(1)).alias("length"), F.min("doc_id").alias("first")).where("length > 1")
     kept = F.slice(F.array_sort("lists"), F.lit(1), F.size("lists") - F.col("needed") + 1)
     return (
@@ -120,8 +114,12 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _search(words: int, percent: int):
     def search(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id").combine_chunks()
-        roots = linked(list(_sets(table["text"].chunk(0), words)), percent)
+        """Links within each group of the table."""
+        table = table.sort_by([("group", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+        sets = list(_sets(table["text"].chunk(0), words))
+        _, begins = np.unique(table["group"].to_numpy(), return_index=True)
+        ends = np.append(begins[1:], len(sets))
+        roots = np.concatenate([begin + linked(sets[begin:end], percent) for begin, end in zip(begins, ends)])
         return pa.table({"a": table["doc_id"], "b": table["doc_id"].take(pa.array(roots))})
 
     return search
@@ -137,15 +135,17 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     row without doc_id has no component. Other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(docs.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary"))
+    sets = stored(docs.mapInArrow(_describe(words, percent), "doc_id long, n_shingles long, digest binary, needed int, keys array<long>"))
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     equal = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    blocks = components(candidates(docs.where("doc_id is not null"), words, percent)).withColumnRenamed("node", "doc_id")
+    blocks = components(candidates(filled)).withColumnRenamed("node", "doc_id")
     members = stored(equal.join(blocks, "doc_id").select("doc_id", "n_shingles", F.col("component").alias("group")))
     groups = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles")).where("size > 1")
     parts = F.ceil(F.col("shingles") / TASK_SHINGLES)
     tasks = in_block_pairs(members.join(groups, "group").select("doc_id", "group", "shingles"), parts, "doc_id")
-    links = docs.join(tasks, "doc_id").select("group", "pair", "doc_id", "text").groupBy("group", "pair")
+    shards = 1 + (groups.agg(F.sum("shingles")).first()[0] or 0) // SHARD_SHINGLES
+    shard = F.when(F.col("parts") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(shards)))
+    links = docs.join(tasks.withColumn("shard", shard), "doc_id").select("shard", "group", "pair", "doc_id", "text").groupBy("shard", "pair")
     found = components(links.applyInArrow(_search(words, percent), "a long, b long"))
     classes = equal.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classes = classes.select("digest", F.coalesce("component", "doc_id").alias("component"))
