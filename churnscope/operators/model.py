@@ -15,10 +15,9 @@ The bundle is stored as two tables with exactly that layout (folds, terms).
 from __future__ import annotations
 
 import json
-import math
 import os
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,17 +109,20 @@ def align_columns(features: DataFrame, feature_list: Sequence[str], keep: Sequen
     return features.select(*exprs)
 
 
+def _input(feature: str, present: set[str] | None) -> Column:
+    """A model input as a double; a missing value or column is 0."""
+    if present is not None and feature not in present:
+        return F.lit(0.0)
+    return zero_if_missing(F.col(feature).cast("double")).cast("double")
+
+
 def probability_expr(bundle: LinearBundle, present: set[str] | None = None) -> Column:
     """The bundle's mean calibrated probability as one column expression."""
     ps = []
     for f in bundle.folds:
         m = F.lit(float(f.intercept))
         for t in f.terms:
-            if present is not None and t.feature not in present:
-                x = F.lit(0.0)
-            else:
-                x = zero_if_missing(F.col(t.feature).cast("double")).cast("double")
-            z = (apply_transform(x, t.transform) - F.lit(float(t.center))) / F.lit(float(t.scale))
+            z = (apply_transform(_input(t.feature, present), t.transform) - F.lit(float(t.center))) / F.lit(float(t.scale))
             m = m + F.lit(float(t.weight)) * z
         ps.append(F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(float(f.platt_a)) * m + F.lit(float(f.platt_b)))))
     total = ps[0]
@@ -130,9 +132,28 @@ def probability_expr(bundle: LinearBundle, present: set[str] | None = None) -> C
 
 
 def score(features: DataFrame, bundle: LinearBundle) -> DataFrame:
-    """(key, churn_probability) for every row of a feature table, highest first."""
-    p = probability_expr(bundle, set(features.columns))
-    return features.select(C.KEY, p.alias(C.PROBABILITY)).orderBy(F.desc(C.PROBABILITY), F.asc(C.KEY))
+    """(key, churn_probability) for every row of a feature table."""
+    return features.select(C.KEY, probability_expr(bundle, set(features.columns)).alias(C.PROBABILITY))
+
+
+def reasons(features: DataFrame, bundle: LinearBundle, most: int = 3) -> DataFrame:
+    """For every row of a feature table the features that raise its score most, at most `most`.
+
+    A feature's push is what it adds to the sigmoid's argument, as a mean over the folds. Equal
+    pushes are ordered by feature name. Rows without a push above 0 are left out.
+    """
+    present = set(features.columns)
+    pushes = []
+    for name in sorted({t.feature for f in bundle.folds for t in f.terms}):
+        x, total = _input(name, present), F.lit(0.0)
+        for f in bundle.folds:
+            for t in (t for t in f.terms if t.feature == name):
+                total = total - F.lit(f.platt_a * t.weight) * (apply_transform(x, t.transform) - F.lit(t.center)) / F.lit(t.scale)
+        pushes.append(F.struct((-total / len(bundle.folds)).alias("relief"), F.lit(name).alias("feature"), x.alias("feature_value")))
+    top = F.slice(F.array_sort(F.filter(F.array(*pushes), lambda one: one["relief"] < 0)), 1, most)
+    return features.select(C.KEY, probability_expr(bundle, present).alias(C.PROBABILITY), F.posexplode(top)).select(
+        C.KEY, C.PROBABILITY, (F.col("pos") + 1).alias("reason_rank"), "col.feature", "col.feature_value", (-F.col("col.relief")).alias("push")
+    )
 
 
 # -- storage ------------------------------------------------------------------------------
@@ -201,11 +222,3 @@ def load_bundle(spark: SparkSession, path: str, model_id: str | None = None) ->
     if meta_row is not None:
         b.meta = json.loads(meta_row["meta"])
     return b
-
-
-def bundle_summary(bundle: LinearBundle) -> dict:
-    return {"model_id": bundle.model_id, "folds": [asdict(f) for f in bundle.folds]}
-
-
-def finite(x: float) -> bool:
-    return x is not None and math.isfinite(x)

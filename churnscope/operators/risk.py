@@ -158,3 +158,31 @@ def revenue_at_risk(current: DataFrame, clean: DataFrame, order_type: str = C.OR
         )
         .withColumn("avg_revenue", F.col("total_revenue") / F.col("n_customers"))
     )
+
+
+def drift_by_run(scores: DataFrame) -> DataFrame:
+    """Per run: customers with a valid score, their mean score and the share in each risk bucket."""
+    p = F.when(valid_probability(C.PROBABILITY), F.col(C.PROBABILITY))
+    best = scores.groupBy(C.SCORED_AT, C.KEY).agg(F.max(p).alias("best"))
+    share = lambda label: F.avg((risk_bucket("best") == label).cast("double")).alias(f"share_{label}")
+    return best.groupBy(C.SCORED_AT).agg(
+        F.count("best").alias("n_customers"), F.avg("best").alias("mean_probability"), *map(share, C.BUCKET_LABELS)
+    )
+
+
+def outcome_by_bucket(scores: DataFrame, strong: DataFrame, runs: list, horizon_days: int = 30) -> DataFrame:
+    """Per run of `runs` and risk bucket: how many customers had no strong event in the days after it.
+
+    Events are first reduced to the runs they speak for, one row per customer and run.
+    """
+    day = F.expr(f"interval {24 * horizon_days} hours")
+    times = F.array(*map(moment, runs)) if runs else F.array().cast("array<timestamp_ntz>")
+    follows = F.filter(times, lambda run: (run < F.col(C.TIME)) & (F.col(C.TIME) <= run + day))
+    active = strong.select(C.KEY, F.explode(follows).alias(C.SCORED_AT)).distinct().withColumn("active", F.lit(True))
+    best = best_valid_per_key(scores.where(F.array_contains(times, F.col(C.SCORED_AT))))
+    return best.join(active, [C.KEY, C.SCORED_AT], "left").groupBy(C.SCORED_AT, risk_bucket(C.PROBABILITY).alias(C.BUCKET)).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.count_if(F.col("active").isNull()).alias("n_churned"),
+        F.avg(F.col("active").isNull().cast("double")).alias("churn_rate"),
+        F.avg(C.PROBABILITY).alias("mean_probability"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from churnscope import config as C
 from churnscope.functions.expressions import moment
 from churnscope.operators import metrics as mt
 from churnscope.operators import risk
-from churnscope.plans.common import clean_log
+from churnscope.operators.cleaning import filter_strong_events
+from churnscope.plans.common import clean_log, log_context
 from churnscope.session import output_path
 from churnscope.sources.tables import read_table, write_and_reload, write_csv, write_table
 
@@ -107,3 +109,16 @@ def bucket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime order revenue of current-score customers, per risk bucket."""
     return risk.revenue_at_risk(_current(spark, data_dir), clean_log(spark, data_dir))
+
+
+def score_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and bucket shares per scoring run, to see scores drift."""
+    return risk.drift_by_run(_scores(spark, data_dir))
+
+
+def score_outcome_by_bucket(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
+    """Actual churn per risk bucket of every scoring run whose outcome the log already covers."""
+    ctx, scores = log_context(spark, data_dir), _scores(spark, data_dir)
+    last = moment(ctx.bounds.max_time - dt.timedelta(days=horizon_days))
+    runs = [row[0] for row in scores.where(F.col(C.SCORED_AT) <= last).select(C.SCORED_AT).distinct().collect()]
+    return risk.outcome_by_bucket(scores, filter_strong_events(ctx.clean, ctx.event_types), runs, horizon_days)

@@ -1,4 +1,4 @@
-"""Session helpers: output locations and lineage cuts."""
+"""Session helpers: checkpoint and output folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "spark.churnscope.outputDir"
 
@@ -36,11 +36,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Folder for written tables: spark.churnscope.outputDir, else under the checkpoint folder."""
+    """Folder for written tables: spark.churnscope.outputDir, else under spark.checkpoint.dir.
+
+    Both are the same in every session, so a later one finds what an earlier one wrote.
+    """
     d = spark.conf.get(OUTPUT_CONF, None)
     if d:
         return d
-    return os.path.join(checkpoint_dir(spark), "churnscope-output")
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark), "churnscope-output")
 
 
 def output_path(spark: SparkSession, name: str, run_scoped: bool = False) -> str:
@@ -48,9 +51,3 @@ def output_path(spark: SparkSession, name: str, run_scoped: bool = False) -> str
     if run_scoped:
         return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     return os.path.join(base, name)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into spark.checkpoint.dir (never a local checkpoint)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

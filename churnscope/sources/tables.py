@@ -27,13 +27,12 @@ def read_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw CSV export with a header, every column as text."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    """Read a raw CSV export with a header, every column as text and empty fields as null.
+
+    Quoted fields may hold commas, doubled quotes, backslashes and line breaks; blanks are kept.
+    """
+    rows = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"')
+    return rows.select(*(F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in rows.columns))
 
 
 def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
