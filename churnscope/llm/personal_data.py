@@ -3,7 +3,8 @@
 Emails, IP addresses, payment cards and phone numbers are found by their form. They and long
 random keys are seeds: the two words before a seed make a pattern, and a graph of patterns and
 the values that follow them is scored in turns, a pattern by the share of its values that are
-known, a value by its best pattern. What follows a pattern of high confidence is an identifier.
+known, a value by its best pattern. Random keys and what follows a pattern of high confidence are
+identifiers, wherever else they stand.
 """
 
 from __future__ import annotations
@@ -98,21 +99,22 @@ def _codes(text: Column) -> Column:
     return F.when(text.rlike("[0-9]"), F.transform(long, described))
 
 
-def trusted_patterns(codes: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE) -> DataFrame:
-    """Patterns of codes (pattern, value, known) after which nearly every value is an identifier.
+def identifiers(codes: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE) -> DataFrame:
+    """Values of codes (pattern, value, has_form, known) that are identifiers wherever they stand.
 
     Each round scores patterns by their values and then values by their best pattern. One unknown
-    value is added to each pattern, so a rare one is never trusted.
+    value is added to each pattern, so a rare one is never trusted; values that are known without
+    it stay known. A value with the form of personal data, or within it, says nothing about the same text elsewhere.
     """
-    graph = codes.where("pattern <> ''").groupBy("pattern", "value").agg(F.max(F.col("known").cast("double")).alias("seed"))
-    graph = stored(graph)
-    values = graph.groupBy("value").agg(F.max("seed").alias("score"))
+    value = ["value", "has_form"]
+    graph = stored(codes.groupBy("pattern", *value).agg(F.max(F.col("known").cast("double")).alias("seed")))
+    values = graph.groupBy(*value).agg(F.max("seed").alias("score"))
     for _ in range(rounds):
-        patterns = graph.join(values, "value").groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
-        patterns = stored(patterns)
-        reached = graph.join(patterns.where(F.col("trust") >= confidence), "pattern", "left")
-        values = reached.groupBy("value").agg(F.greatest(F.max("seed"), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score"))
-    return patterns.where(F.col("trust") >= confidence).select("pattern")
+        patterns = graph.where("pattern <> ''").join(values, value).groupBy("pattern")
+        patterns = stored(patterns.agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust")).where(F.col("trust") >= confidence))
+        reached = graph.join(patterns, "pattern", "left")
+        values = reached.groupBy(*value).agg(F.greatest(F.max("seed"), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score"))
+    return values.where((F.col("score") >= confidence) & ~F.col("has_form")).select("value")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     codes = codes.withColumn("known", F.col("has_form") | F.col("value").rlike(RANDOM_KEY))
     named = F.struct("start", F.lit(len(KINDS)).alias("place"), "end", F.lit("identifier").alias("kind"))
     found = (
-        codes.where("not has_form").join(trusted_patterns(codes), "pattern", "left_semi")
+        codes.where("not has_form").join(identifiers(codes), "value", "left_semi")
         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).agg(F.collect_set(named).alias("by_context"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))

@@ -163,6 +163,18 @@ def test_personal_data(spark):
     assert said(27, "spans") == ["QX-99-ZZ-17"]
 
 
+def test_identifiers_in_any_context(spark):
+    keys = [hashlib.sha256(b"made up %d" % k).hexdigest() for k in range(25)]
+    texts = [
+        f"{keys[0]} first", f"a rare place {keys[1]}", *(f"the mixed pattern {key}" for key in keys[2:5]), "the mixed pattern QX-11-ZZ-18",
+        *(f"the access key {key}" for key in keys[5:]), "the access key QX-99-ZZ-17", "elsewhere stands QX-99-ZZ-17 too",
+        "call +1 (017) 555-7713", "score of 555-7713",
+    ]
+    found = rows_by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    said = [[text[span["start"] : span["end"]] for span in found[k]["spans"]] for k, text in enumerate(texts)]
+    assert said == [*([key] for key in keys[:5]), [], *([key] for key in keys[5:]), ["QX-99-ZZ-17"], ["QX-99-ZZ-17"], ["+1 (017) 555-7713"], []]
+
+
 @pytest.mark.parametrize("operator", [
     packing.pack, lengths.length_histogram, repeated_passages.drop_repeated_passages, repeated_lines.drop_repeated_lines,
     near_copies.group_near_copies, personal_data.find_personal_data,
