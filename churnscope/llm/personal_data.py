@@ -87,16 +87,27 @@ def found_by_form(text: Column) -> Column:
     return F.array_sort(F.concat(*(spans(place, kind) for place, kind in enumerate(KINDS))))
 
 
-def _codes(text: Column) -> Column:
-    """Words with a digit: value, start, end and the two words before, in lower case."""
+def _after_pattern(text: Column, matches: Column) -> Column:
+    """Adds pattern, the two words before each match, in lower case."""
 
     def described(match: Column) -> Column:
         before = F.substring(text, F.greatest(match["start"] - 59, F.lit(1)), F.least(match["start"], F.lit(60)))
         pattern = F.regexp_extract(F.lower(before), r"(\S+)\s+(\S+)\s+\S*$", 0)
         return match.withField("pattern", F.regexp_replace(F.trim(pattern), r"\s+", " "))
 
+    return F.transform(matches, described)
+
+
+def _codes(text: Column, by_form: Column) -> Column:
+    """Long words with a digit, and all spans of by_form: value, start, end and pattern."""
+
+    def whole(span: Column) -> Column:
+        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        return F.struct(value.alias("value"), span["start"].alias("start"), span["end"].alias("end"))
+
     long = F.filter(_matches(text, CODE), lambda match: F.length(match["value"]) >= SHORTEST_CODE)
-    return F.when(text.rlike("[0-9]"), F.transform(long, described))
+    spans = F.transform(by_form, whole)
+    return _after_pattern(text, F.when(text.rlike("[0-9]"), F.array_union(long, spans)).otherwise(spans))
 
 
 def identifiers(codes: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE) -> DataFrame:
@@ -127,9 +138,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     read = stored(
-        docs.select("doc_id", text.alias("text")).select(
-            "doc_id", F.xxhash64("text").alias("text_hash"), found_by_form(F.col("text")).alias("by_form"), _codes(F.col("text")).alias("codes")
-        )
+        docs.select("doc_id", text.alias("text")).select("doc_id", "text", found_by_form(F.col("text")).alias("by_form"))
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), "by_form", _codes(F.col("text"), F.col("by_form")).alias("codes"))
     )
     codes = read.select("doc_id", "text_hash", "by_form", F.explode("codes").alias("code")).select(
         "doc_id", "text_hash", "code.*",

@@ -175,6 +175,17 @@ def test_identifiers_in_any_context(spark):
     assert said == [*([key] for key in keys[:5]), [], *([key] for key in keys[5:]), ["QX-99-ZZ-17"], ["QX-99-ZZ-17"], ["+1 (017) 555-7713"], []]
 
 
+@pytest.mark.parametrize("kind", ["email", "card"])
+def test_forms_seed_patterns(spark, kind):
+    """Addresses without a digit and cards in groups of digits; all are made up."""
+    worth = lambda digits: sum(sum(divmod(int(digit) * (1 + (k % 2 == 0)), 10)) for k, digit in enumerate(digits))
+    cards = [f"4000 0000 00{k} 000{-worth(f'4000000000{k}000') % 10}" for k in range(10, 30)]
+    values = cards if kind == "card" else [f"{word}@site.org" for word in WORDS]
+    texts = ["we write to QX-99-ZZ-17", *(f"we write to {value}" for value in values)]
+    found = rows_by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [texts[0][span["start"] : span["end"]] for span in found[0]["spans"]] == ["QX-99-ZZ-17"]
+
+
 @pytest.mark.parametrize("operator", [
     packing.pack, lengths.length_histogram, repeated_passages.drop_repeated_passages, repeated_lines.drop_repeated_lines,
     near_copies.group_near_copies, personal_data.find_personal_data,
