@@ -155,10 +155,20 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """docs without near-copies: of each group the row with the smallest doc_id stays, as it is."""
-    groups = group_near_copies(docs, words, percent)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """docs without near-copies: of each group the row with the smallest doc_id stays, as it is.
+
+    A row without doc_id stays only if its whole group has none. Of rows that repeat both doc_id and
+    text any one stays, also if the text is empty.
+    """
+    row = F.xxhash64("doc_id", "text")
+    rows = docs.select(row.alias("_row"), "doc_id").groupBy("_row").agg(F.first("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("times"))
+    groups = group_near_copies(docs.select(row.alias("doc_id"), "text"), words, percent).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "times")).alias("first")
+    kept = stored(groups.join(rows, "_row").groupBy("component_id").agg(first).select("first._row", "first.times"))
+    others = rows.select("_row").join(kept.where("times = 1"), "_row", "left_anti")
+    marked = docs.withColumn("_row", row)
+    repeated = marked.join(kept.where("times > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return marked.join(others, "_row", "left_anti").union(repeated).drop("_row")
 
 
 def similar_documents(spark, data_dir: str) -> DataFrame:

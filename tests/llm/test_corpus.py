@@ -113,6 +113,12 @@ def test_near_copies(docs, words, percent):
     assert near_copies.keep_one_of_each(docs, words, percent).count() == len(set(component))
 
 
+def test_near_copies_of_repeated_rows(spark):
+    rows = [(3, PASSAGE), (3, PASSAGE), (5, PASSAGE + " end"), (None, PASSAGE), (None, prose(8, 50)), (None, prose(8, 50)), (3, prose(9, 50)), (7, ""), (7, ""), (8, "")]
+    found = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, [rows[0], rows[4], rows[6], rows[7], rows[9]]))
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 16))
