@@ -1,10 +1,9 @@
 """Remove runs of lines that repeat from earlier documents.
 
-Every window of whole lines with enough words has a guaranteed fingerprint, the smallest hash
-of its lines. Windows that share a fingerprint are extended over all their lines, forwards from
-their first line and backwards from their last, and those that say the same as an earlier one are
-deleted. So a line goes if, and only if, it lies in a run of at least MIN_WORDS words of whole
-lines that also occurs earlier, by doc_id and then by place.
+From each line on, and back from each line, the shortest window of whole lines with enough words
+is hashed, by all its lines and by the smallest hash among them. Windows with the same hashes say
+the same, and all but the earliest are deleted. So a line goes if, and only if, it lies in a run
+of at least MIN_WORDS words of whole lines that also occurs earlier, by doc_id and then by place.
 """
 
 from __future__ import annotations
