@@ -26,12 +26,20 @@ def read_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "interactions")
 
 
+#: A field in quotes or without any, and a line of nothing else; so no field goes on in the next line.
+CSV_FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
+CSV_WHOLE_LINE = rf"^(?![\t ]+\r?\z){CSV_FIELD}(?:,{CSV_FIELD})*+\r?\z"
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw CSV export with a header, every column as text and empty fields as null.
 
     Quoted fields may hold commas, doubled quotes, backslashes and line breaks; blanks are kept.
+    Lines are looked through first: if each is a record of its own, large files are read in parts.
     """
-    rows = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"')
+    lines = spark.read.text(path, lineSep="\n")
+    goes_on = not lines.where(~F.col("value").rlike(CSV_WHOLE_LINE)).isEmpty()
+    rows = spark.read.csv(path, header=True, multiLine=goes_on, quote='"', escape='"')
     return rows.select(*(F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in rows.columns))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import model as md, risk
 from churnscope.plans import scoring
+from churnscope.sources.tables import read_export_csv
 
 KEY = "external_customerkey"
 SCORES = f"{KEY} string, churn_probability double, scored_at timestamp_ntz"
@@ -69,3 +70,22 @@ def test_raw_csv(spark, tmp_path):
     path.write_text("shop,event_time\na,2025-01-01\n")
     with pytest.raises(ValueError, match="external_customerkey.*interaction_type"):
         scoring.clean_raw_csv(spark, str(path), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_csv_is_read_in_parts(spark, tmp_path, end):
+    path, size = tmp_path / "export.csv", "spark.sql.files.maxPartitionBytes"
+    lines = ["a,b", *(f'{k},"x, ""{k}"""' for k in range(2000)), ",", "", 'last,""']
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4000")
+    try:
+        path.write_bytes(end.join(lines).encode())
+        rows = read_export_csv(spark, str(path))
+        assert rows.rdd.getNumPartitions() > 1
+        expected = {(str(k), f'x, "{k}"') for k in range(2000)} | {(None, None), ("last", None)}
+        assert rows.count() == 2002 and set(map(tuple, rows.collect())) == expected
+        path.write_bytes(end.join([*lines, 'more,"one\n2,3\ntwo"']).encode())
+        rows = read_export_csv(spark, str(path)).collect()
+        assert len(rows) == 2003 and set(map(tuple, rows)) == expected | {("more", "one\n2,3\ntwo")}
+    finally:
+        spark.conf.set(size, before)
