@@ -8,9 +8,13 @@ side so a customer holding a large share of the log is pre-combined before it
 reaches its reducer.
 
 Many snapshots (the pooled panel) are built without one pass per snapshot:
-events are first reduced to (key, type, day offset from the anchor) cells, and
-each cell is sent only to the snapshots whose history, windows or label window
-contain it (section "Panels" below).
+events are first reduced to (key, type, day offset from the anchor) cells. Each
+cell is sent only to the snapshots whose windows or label window hold it, and
+lifetime values are running totals over a customer's snapshots (section "Panels"
+below).
+
+Distinct active days are bits of a few whole numbers, merged with bit_or, so
+every aggregate here has a buffer of fixed size and uses the fast hash aggregate.
 """
 
 from __future__ import annotations
@@ -18,12 +22,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import config as C
 from churnscope.config import FeatureConfig
-from churnscope.functions.expressions import add_days, floor_days, moment
+from churnscope.functions.expressions import add_days, days_between, floor_days, moment
 
 LONG = "long"
 
@@ -74,43 +78,78 @@ def check_label_window(snapshot: dt.datetime, horizon_days: float, observed_end:
 # ---------------------------------------------------------------------------
 
 
-def _finish(agg: DataFrame, snapshot: Column, cfg: FeatureConfig, label: bool,
-            keep_snapshot: bool) -> DataFrame:
+def _feature_values(snapshot: Column, cfg: FeatureConfig, prefix: str = "_") -> list[Column]:
+    """The feature columns, in order, from aggregates named prefix + value."""
     ws = cfg.windows
-    has_hist = F.col("_last_strong").isNotNull()
-    recency = floor_days(F.col("_last_strong"), snapshot)
-    exprs: list[Column] = []
-    if keep_snapshot:
-        exprs.append(snapshot.alias(C.SNAPSHOT))
-    exprs.append(F.col(C.KEY))
-    exprs.append(F.coalesce(recency, F.lit(cfg.recency_fill)).cast(LONG).alias("recency_days"))
-    for w in ws:
-        exprs.append(F.col(f"_n_{w}").cast(LONG).alias(f"n_events_{window_suffix(w)}"))
-    for w in ws:
-        exprs.append(F.col(f"_days_{w}").cast(LONG).alias(f"active_days_{window_suffix(w)}"))
-    for w in ws:
-        for e in cfg.count_types:
-            exprs.append(F.col(f"_cnt_{w}_{e}").cast(LONG).alias(count_column(e, w)))
-    n_orders = F.col("_n_orders").cast(LONG)
-    revenue = F.coalesce(F.col("_revenue"), F.lit(0.0))
+
+    def value(name: str) -> Column:
+        return F.col(prefix + name)
+
+    def total(name: str) -> Column:
+        return F.coalesce(value(name), F.lit(0))
+
+    has_hist = value("last_strong").isNotNull()
+    recency = floor_days(value("last_strong"), snapshot)
+    exprs = [F.coalesce(recency, F.lit(cfg.recency_fill)).cast(LONG).alias("recency_days")]
+    exprs += [total(f"n_{w}").cast(LONG).alias(f"n_events_{window_suffix(w)}") for w in ws]
+    days = {w: _active_days(w, ws, value) for w in ws}
+    exprs += [days[w].cast(LONG).alias(f"active_days_{window_suffix(w)}") for w in ws]
+    exprs += [total(f"cnt_{w}_{e}").cast(LONG).alias(count_column(e, w)) for w in ws for e in cfg.count_types]
+    n_orders = total("n_orders").cast(LONG)
+    revenue = total("revenue")
     exprs.append(n_orders.alias("n_orders"))
     exprs.append(revenue.cast("double").alias("total_revenue"))
-    exprs.append(
-        F.when(n_orders > 0, revenue / n_orders).otherwise(F.lit(0.0)).alias("avg_order_value")
-    )
+    exprs.append(F.when(n_orders > 0, revenue / n_orders).otherwise(F.lit(0.0)).alias("avg_order_value"))
     for a, b in zip(ws, ws[1:]):
-        exprs.append(
-            (F.col(f"_n_{a}") / (F.col(f"_n_{b}") + F.lit(1))).cast("double").alias(f"freq_trend_{a}_{b}")
-        )
-    exprs.append((F.col(f"_days_{ws[0]}") / F.lit(float(ws[0]))).alias(f"active_ratio_{ws[0]}d"))
+        exprs.append((total(f"n_{a}") / (total(f"n_{b}") + F.lit(1))).cast("double").alias(f"freq_trend_{a}_{b}"))
+    exprs.append((days[ws[0]] / F.lit(float(ws[0]))).alias(f"active_ratio_{ws[0]}d"))
     for n in cfg.inactivity_thresholds:
         exprs.append(F.when(has_hist & (recency > n), 1).otherwise(0).cast("int").alias(f"inactive_{n}d"))
     exprs.append(has_hist.cast("int").alias("has_any_strong_event_hist"))
+    return exprs
+
+
+def _finish(agg: DataFrame, snapshot: Column, cfg: FeatureConfig, label: bool,
+            keep_snapshot: bool) -> DataFrame:
+    exprs = [snapshot.alias(C.SNAPSHOT)] if keep_snapshot else []
+    exprs += [F.col(C.KEY), *_feature_values(snapshot, cfg)]
     if label:
-        exprs.append((1 - F.col("_active").cast("int")).cast("int").alias(C.LABEL))
+        exprs.append((1 - F.coalesce(F.col("_active"), F.lit(False)).cast("int")).cast("int").alias(C.LABEL))
     return agg.select(*exprs)
 
 
+# ---------------------------------------------------------------------------
+# Distinct active days
+# ---------------------------------------------------------------------------
+#
+# A date's age is the number of dates from it to the snapshot's. Within a window
+# of w days every date of age below w counts whole, and the date of age w counts
+# only for rows after S - w. So a window's days are the set bits below w of one
+# bitmap that all windows share, and one more if the edge date has such a row.
+
+WORD_BITS = 64
+
+
+def _day_words(windows: Sequence[int]) -> range:
+    return range(-(-max(windows) // WORD_BITS))
+
+
+def _day_bit(age: Column, word: int) -> Column:
+    """The bit of a date in the given 64-bit word of the bitmap, else 0."""
+    place = age - WORD_BITS * word
+    bit = F.call_function("shiftleft", F.lit(1).cast(LONG), place.cast("int"))
+    return F.when((place >= 0) & (place < WORD_BITS), bit).otherwise(F.lit(0).cast(LONG))
+
+
+def _active_days(w: int, windows: Sequence[int], value) -> Column:
+    days = F.coalesce(value(f"edge_{w}").cast(LONG), F.lit(0))
+    for word in _day_words(windows):
+        bits = min(max(w - WORD_BITS * word, 0), WORD_BITS)
+        mask = -1 if bits == WORD_BITS else (1 << bits) - 1
+        days = days + F.bit_count(F.coalesce(value(f"days_{word}"), F.lit(0).cast(LONG)).bitwiseAND(F.lit(mask).cast(LONG)))
+    return days
+
+
 # ---------------------------------------------------------------------------
 # One snapshot
 # ---------------------------------------------------------------------------
@@ -145,10 +184,13 @@ def customer_features(
     aggs = [
         F.max(F.when(strong_hist, t)).alias("_last_strong"),
     ]
+    age = F.date_diff(F.to_date(s), F.to_date(t))
+    for word in _day_words(cfg.windows):
+        aggs.append(F.bit_or(F.when(strong_hist, _day_bit(age, word))).alias(f"_days_{word}"))
     for w in cfg.windows:
         in_w = strong & (t > add_days(s, -w)) & hist
         aggs.append(F.count_if(in_w).alias(f"_n_{w}"))
-        aggs.append(F.size(F.collect_set(F.when(in_w, F.to_date(t)))).alias(f"_days_{w}"))
+        aggs.append(F.bool_or(in_w & (age == w)).alias(f"_edge_{w}"))
         for e in cfg.count_types:
             aggs.append(F.count_if(in_w & (typ == e)).alias(f"_cnt_{w}_{e}"))
     is_order = strong_hist & (typ == cfg.order_type)
@@ -275,16 +317,92 @@ def order_value_features(strong: DataFrame, order_type: str = C.ORDER_TYPE) -> D
 # ---------------------------------------------------------------------------
 #
 # Snapshots are S_k = A - k * step days for k in [k_first, k_last], where A is
-# an anchor instant. Each clean row gets its whole-day offset
-# d = floor((A - t) / 1 day). With windows, horizon and step in whole days:
+# an anchor instant; a larger k is an older snapshot. Each clean row gets its
+# whole-day offset d = floor((A - t) / 1 day). With windows, horizon and step in
+# whole days:
 #   t <= S_k              <=>  d >= k*step
 #   S_k - w < t <= S_k    <=>  k*step <= d < k*step + w
 #   S_k < t <= S_k + H    <=>  k*step - H <= d < k*step
-# so rows are first reduced to (key, type, d) cells (types outside the event set
-# are folded into one null type) and each cell is exploded only to the k with
-# k*step <= d + H, i.e. the snapshots whose history or label window holds it.
-# Distinct dates are carried as a small per-cell set, since a day offset can
-# straddle two calendar dates.
+# so rows are first reduced to (key, type, d) cells; types outside the event set
+# are folded into one null type. A cell is copied to the snapshots whose longest
+# window or label window holds it, and to the oldest one whose history does, where
+# it enters its customer's lifetime values. Those are running totals from older to
+# newer snapshots; snapshots that no cell of a customer reaches repeat them.
+#
+# All rows of a cell have one of two dates: of age d, or of age d + 1, seen from A.
+
+
+def _cells(clean: DataFrame, cfg: FeatureConfig, a: Column, days_before: int, known: Column | None = None) -> DataFrame:
+    """(key, type, day offset) cells of the rows up to `days_before` days before A, split by `known` if given."""
+    split = [] if known is None else [known.alias("_known")]
+    t, typ = F.col(C.TIME), F.col(C.TYPE)
+    age = F.date_diff(F.to_date(a), F.to_date("_t"))
+    amount = F.when(F.col("_type") == cfg.order_type, F.col(C.AMOUNT))
+    return (
+        clean.where(t <= add_days(a, -days_before))
+        .select(
+            C.KEY,
+            floor_days(t, a).alias("_d"),
+            F.when(typ.isin(list(cfg.event_types)), typ).alias("_type"),
+            t.alias("_t"),
+            F.col(C.AMOUNT),
+            *split,
+        )
+        .groupBy(C.KEY, "_type", "_d", *(["_known"] if split else []))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max("_t").alias("_tmax"),
+            F.count(amount).alias("_amt_n"),
+            F.sum(amount).alias("_amt_sum"),
+            F.bool_or(age == F.col("_d")).alias("_on"),
+            F.bool_or(age > F.col("_d")).alias("_before"),
+        )
+    )
+
+
+def _cell_aggregates(cfg: FeatureConfig, off: Column, seen: Column, enters: Column, prefix: str = "_") -> list[Column]:
+    """Aggregates of the cells that reach a customer's snapshot, off = k*step days before A.
+
+    `seen` says whether the snapshot knows a cell, `enters` whether the cell enters the lifetime
+    values there.
+    """
+    strong, dd = F.col("_type").isNotNull(), F.col("_d") - off
+    hist = strong & seen & (dd >= 0)
+    aggs = []
+    for word in _day_words(cfg.windows):
+        on = F.when(F.col("_on"), _day_bit(dd, word)).otherwise(F.lit(0).cast(LONG))
+        before = F.when(F.col("_before"), _day_bit(dd + 1, word)).otherwise(F.lit(0).cast(LONG))
+        aggs.append(F.bit_or(F.when(hist, on.bitwiseOR(before))).alias(f"{prefix}days_{word}"))
+    for w in cfg.windows:
+        in_w = hist & (dd < w)
+        aggs.append(F.sum(F.when(in_w, F.col("_n")).otherwise(0)).alias(f"{prefix}n_{w}"))
+        aggs.append(F.bool_or(hist & F.col("_before") & (dd == w - 1)).alias(f"{prefix}edge_{w}"))
+        for e in cfg.count_types:
+            aggs.append(F.sum(F.when(in_w & (F.col("_type") == e), F.col("_n")).otherwise(0)).alias(f"{prefix}cnt_{w}_{e}"))
+    aggs.append(F.max(F.when(enters & strong, F.col("_tmax"))).alias(f"{prefix}last_strong"))
+    aggs.append(F.sum(F.when(enters, F.col("_amt_n")).otherwise(0)).alias(f"{prefix}n_orders"))
+    aggs.append(F.sum(F.when(enters, F.col("_amt_sum"))).alias(f"{prefix}revenue"))
+    aggs.append(F.bool_or(enters).alias(f"{prefix}in_cohort"))
+    return aggs
+
+
+#: Lifetime values and how they add up from older to newer snapshots.
+_LIFETIME = {"last_strong": F.max, "n_orders": F.sum, "revenue": F.sum, "in_cohort": F.bool_or}
+
+
+def _over_snapshots(rows: DataFrame, k_first: int, prefixes: Sequence[str] = ("_",)) -> DataFrame:
+    """Run up the lifetime values of (k, key) rows and add the snapshots that no cell reached.
+
+    There is one row per customer and snapshot here, so no customer is too large for a window.
+    """
+    older = Window.partitionBy(C.KEY).orderBy(F.desc("_k"))
+    totals = {p + name: add_up(p + name).over(older.rowsBetween(Window.unboundedPreceding, 0))
+              for p in prefixes for name, add_up in _LIFETIME.items()}
+    newer = F.coalesce(F.lead("_k").over(older) + 1, F.lit(k_first))
+    filled = rows.withColumns(totals | {"_down_to": newer}).withColumn("_own", F.explode(F.sequence("_down_to", "_k")))
+    here = F.col("_own") == F.col("_k")
+    in_windows = [F.when(here, F.col(c)).alias(c) for c in rows.columns if c not in {"_k", C.KEY, *totals}]
+    return filled.select(F.col("_own").alias("_k"), C.KEY, *totals, *in_windows)
 
 
 def feature_panel(
@@ -309,64 +427,75 @@ def feature_panel(
     if label:
         newest = anchor - dt.timedelta(days=k_first * step_days)
         check_label_window(newest, cfg.horizon, observed_end)
-    types = list(cfg.event_types)
-    a = _ts(anchor)
-    t = F.col(C.TIME)
-    typ = F.col(C.TYPE)
-    strong = typ.isin(types)
-    micros_per_day = 86_400_000_000
-    d = F.floor(F.timestamp_diff("MICROSECOND", t, a) / F.lit(float(micros_per_day))).cast(LONG)
+    a = moment(anchor)
     h = cfg.horizon if label else 0
-
-    cells = (
-        clean.select(
-            C.KEY,
-            d.alias("_d"),
-            F.when(strong, typ).alias("_type"),
-            t.alias("_t"),
-            F.col(C.AMOUNT),
-        )
-        .where(F.col("_d") + F.lit(h) >= F.lit(k_first * step_days))
-        .groupBy(C.KEY, "_type", "_d")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.max("_t").alias("_tmax"),
-            F.count(F.when(F.col("_type") == cfg.order_type, F.col(C.AMOUNT))).alias("_amt_n"),
-            F.sum(F.when(F.col("_type") == cfg.order_type, F.col(C.AMOUNT))).alias("_amt_sum"),
-            F.collect_set(F.when(F.col("_type").isNotNull(), F.to_date("_t"))).alias("_dates"),
-        )
-    )
-    k_hi = F.least(F.lit(k_last), F.floor((F.col("_d") + F.lit(h)) / F.lit(step_days)).cast("int"))
-    exploded = cells.select(
-        "*",
-        F.explode(
-            F.when(k_hi >= k_first, F.sequence(F.lit(k_first), k_hi))
-        ).alias("_k"),
-    )
+    cells = _cells(clean, cfg, a, k_first * step_days - h)
+    placed = cells.withColumn("_enter", _oldest_snapshot(step_days, k_last))
+    reached = placed.withColumn("_k", F.explode(_reached(cfg, step_days, k_first, k_last, h, F.col("_enter"))))
     off = F.col("_k") * F.lit(step_days)
-    dd = F.col("_d")
-    is_strong = F.col("_type").isNotNull()
-    hist = dd >= off
-    aggs = [F.max(F.when(is_strong & hist, F.col("_tmax"))).alias("_last_strong")]
-    for w in cfg.windows:
-        in_w = is_strong & hist & (dd < off + F.lit(w))
-        aggs.append(F.sum(F.when(in_w, F.col("_n")).otherwise(0)).alias(f"_n_{w}"))
-        aggs.append(
-            F.size(F.array_distinct(F.flatten(F.collect_list(F.when(in_w, F.col("_dates")))))).alias(
-                f"_days_{w}"
-            )
-        )
-        for e in cfg.count_types:
-            aggs.append(
-                F.sum(F.when(in_w & (F.col("_type") == e), F.col("_n")).otherwise(0)).alias(f"_cnt_{w}_{e}")
-            )
-    is_order = is_strong & hist & (F.col("_type") == cfg.order_type)
-    aggs.append(F.sum(F.when(is_order, F.col("_amt_n")).otherwise(0)).alias("_n_orders"))
-    aggs.append(F.sum(F.when(is_order, F.col("_amt_sum"))).alias("_revenue"))
+    aggs = _cell_aggregates(cfg, off, F.lit(True), F.col("_k") == F.col("_enter"))
     if label:
-        aggs.append(F.bool_or(is_strong & (dd < off) & (dd >= off - F.lit(cfg.horizon))).alias("_active"))
-    aggs.append(F.bool_or(hist).alias("_in_cohort"))
+        dd = F.col("_d") - off
+        aggs.append(F.bool_or(F.col("_type").isNotNull() & (dd < 0) & (dd >= -cfg.horizon)).alias("_active"))
+    rows = _over_snapshots(reached.groupBy("_k", C.KEY).agg(*aggs), k_first).where(F.col("_in_cohort"))
+    return _finish(rows, a - F.make_dt_interval(F.col("_k") * F.lit(step_days)), cfg, label, keep_snapshot=True)
+
+
+def _oldest_snapshot(step_days: int, k_last: int) -> Column:
+    """The oldest snapshot whose history holds a cell; below k_first if none does."""
+    return F.least(F.lit(k_last), F.floor(F.col("_d") / F.lit(step_days)).cast("int"))
+
 
-    agg = exploded.groupBy("_k", C.KEY).agg(*aggs).where(F.col("_in_cohort"))
-    snap = a - F.make_dt_interval(F.col("_k") * F.lit(step_days))
-    return _finish(agg, snap, cfg, label, keep_snapshot=True)
+def _reached(cfg: FeatureConfig, step_days: int, k_first: int, k_last: int, horizon: int, *enters: Column) -> Column:
+    """Snapshots that a cell is copied to: those whose windows hold it, and those where it enters."""
+    d, step = F.col("_d"), F.lit(step_days)
+    lowest = F.greatest(F.lit(k_first), (F.floor((d - max(cfg.windows)) / step) + 1).cast("int"))
+    highest = F.least(F.lit(k_last), F.floor((d + horizon) / step).cast("int"))
+    in_windows = F.when(F.col("_type").isNotNull() & (lowest <= highest), F.sequence(lowest, highest))
+    entering = F.filter(F.array(*enters), lambda k: k >= k_first)
+    return F.array_distinct(F.concat(F.coalesce(in_windows, F.array().cast("array<int>")), entering))
+
+
+def late_arrival_skew(
+    clean: DataFrame,
+    event_types: Iterable[str],
+    anchor: dt.datetime,
+    step_days: int,
+    k_first: int,
+    k_last: int,
+    cfg: FeatureConfig = C.DEFAULT_FEATURES,
+) -> DataFrame:
+    """Per snapshot A - k*step, how many customers' features late rows have changed since.
+
+    Features 'now' come from all rows, those 'then' from rows that were loaded by the snapshot.
+    n_unknown customers had no row yet, n_changed ones have another whole-number feature now.
+    Both come from one aggregate: a row enters 'then' at the oldest snapshot that follows both
+    its event and its loading.
+    """
+    cfg = cfg.with_types(event_types)
+    a = moment(anchor)
+    loaded = F.floor(days_between(F.col(C.LOADED_AT), a) / F.lit(step_days)).cast("int")
+    # Rows loaded in time for every snapshot share one value, so that cells stay few.
+    known = F.least(loaded, F.floor(days_between(F.col(C.TIME), a) / F.lit(step_days)).cast("int"), F.lit(k_last))
+    cells = _cells(clean, cfg, a, k_first * step_days, F.greatest(known, F.lit(k_first - 1)))
+    placed = cells.withColumn("_enter", _oldest_snapshot(step_days, k_last))
+    reached = placed.withColumn("_k", F.explode(_reached(cfg, step_days, k_first, k_last, 0, F.col("_enter"), F.col("_known"))))
+    off, k = F.col("_k") * F.lit(step_days), F.col("_k")
+    now = _cell_aggregates(cfg, off, F.lit(True), k == F.col("_enter"), "_now_")
+    then = _cell_aggregates(cfg, off, k <= F.col("_known"), k == F.col("_known"), "_then_")
+    rows = _over_snapshots(reached.groupBy("_k", C.KEY).agg(*now, *then), k_first, ("_now_", "_then_")).where(F.col("_now_in_cohort"))
+    snapshot = a - F.make_dt_interval(k * F.lit(step_days))
+    both = rows.select(
+        snapshot.alias(C.SNAPSHOT),
+        F.coalesce("_then_in_cohort", F.lit(False)).alias("known"),
+        F.struct(*_feature_values(snapshot, cfg, "_now_")).alias("now"),
+        F.struct(*_feature_values(snapshot, cfg, "_then_")).alias("then"),
+    )
+    whole = [f.name for f in both.schema["now"].dataType if f.dataType.typeName() in ("long", "integer")]
+    differs = ~F.struct(*(F.col(f"now.{c}") for c in whole)).eqNullSafe(F.struct(*(F.col(f"then.{c}") for c in whole)))
+    counts = both.groupBy(C.SNAPSHOT).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.count_if(~F.col("known")).alias("n_unknown"),
+        F.count_if(F.col("known") & differs).alias("n_changed"),
+    )
+    return counts.withColumn("affected_share", (F.col("n_unknown") + F.col("n_changed")) / F.col("n_customers"))
