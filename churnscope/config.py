@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 KEY = "external_customerkey"
 TIME = "event_time"
@@ -23,48 +23,7 @@ REQUIRED_COLUMNS = (KEY, TIME, TYPE)
 DIMENSION_COLUMNS = (DIRECTION, CHANNEL, SHOP)
 ORDER_TYPE = "order"
 
-# Event-type presets. Every name but "order" carries the vendor prefix "emarsys_".
-STRONG_SIGNAL_EVENTS = (
-    "emarsys_sessions_content_category",
-    "emarsys_sessions_content_url",
-    "emarsys_sessions_content_tag",
-    "emarsys_sessions_cart_update",
-    "emarsys_open",
-    "emarsys_sessions_purchase",
-    "emarsys_webchannel_click",
-    "emarsys_sessions_view",
-)
-STRONG_SIGNAL_EVENTS_1 = (
-    "emarsys_unsub",
-    "emarsys_hard_bounce",
-    "emarsys_block_bounce",
-    "emarsys_cancel",
-    "emarsys_open",
-    "emarsys_click",
-    "emarsys_sessions_view",
-    "order",
-)
-ALL_INTERACTION_EVENTS = (
-    "emarsys_open",
-    "emarsys_click",
-    "emarsys_unsub",
-    "emarsys_cancel",
-    "emarsys_soft_bounce",
-    "emarsys_block_bounce",
-    "emarsys_hard_bounce",
-    "emarsys_sessions_view",
-    "emarsys_sessions_purchase",
-    "emarsys_sessions_cart_update",
-    "emarsys_sessions_category_view",
-    "emarsys_sessions_content_url",
-    "emarsys_sessions_content_category",
-    "emarsys_sessions_content_tag",
-    "emarsys_sessions_content_title",
-    "emarsys_webchannel_show",
-    "emarsys_webchannel_click",
-    "order",
-)
-# The preset in force: the types whose occurrence counts as activity.
+# The default event set, of vendor-prefixed names: the types whose occurrence counts as activity.
 TOP_10_CHURN_SIGNAL_FEATURES = (
     "emarsys_cancel",
     "emarsys_open",
@@ -78,13 +37,6 @@ TOP_10_CHURN_SIGNAL_FEATURES = (
     "emarsys_sessions_purchase",
     "order",
 )
-EVENT_SET_PRESETS = {
-    "strong_signal_events": STRONG_SIGNAL_EVENTS,
-    "strong_signal_events_1": STRONG_SIGNAL_EVENTS_1,
-    "all_interaction_events": ALL_INTERACTION_EVENTS,
-    "top_10_churn_signal_features": TOP_10_CHURN_SIGNAL_FEATURES,
-}
-
 # Risk-bucket edges, right-closed: (0, .5] low (0 included), (.5, .7] medium,
 # (.7, .85] high, (.85, 1] critical.
 BUCKET_EDGES = (0.0, 0.5, 0.7, 0.85, 1.0)
@@ -150,17 +102,12 @@ class ModelConfig:
     elastic_net: float = 0.0
     balanced: bool = True
     center: bool = True
-    max_iter: int = 1000
-    # L-BFGS / OWL-QN stop on relative loss change; these settings land within
-    # 0.01% (L2) and 0.05% (elastic net) of the converged objective.
-    tol: float = 1e-5
     folds: int = 3
     calibrate: bool = True
     seed: int = 42
     transform: bool = True
     threshold: float = 0.5
-    extra: dict = field(default_factory=dict)
 
 
 PRODUCTION_MODEL = ModelConfig()
-BACKTEST_MODEL = ModelConfig(elastic_net=0.15, balanced=False, center=False, max_iter=1000, tol=1e-4)
+BACKTEST_MODEL = ModelConfig(elastic_net=0.15, balanced=False, center=False)

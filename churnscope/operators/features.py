@@ -174,16 +174,45 @@ def customer_features(
     if label:
         check_label_window(snapshot, cfg.horizon, observed_end)
     s = _ts(snapshot)
+    agg = (
+        clean.select(C.KEY, C.TIME, C.TYPE, C.AMOUNT)
+        .where(F.col(C.TIME) <= (add_days(s, cfg.horizon) if label else s))
+        .groupBy(C.KEY)
+        .agg(*_row_aggregates(cfg, s, label))
+        .where(F.col("_in_cohort"))
+    )
+    return _finish(agg, s, cfg, label, keep_snapshot)
+
+
+def features_at_each(
+    clean: DataFrame,
+    event_types: Iterable[str],
+    snapshots: Sequence[dt.datetime],
+    cfg: FeatureConfig = C.DEFAULT_FEATURES,
+    observed_end: dt.datetime | None = None,
+) -> DataFrame:
+    """The labelled feature tables of several snapshots, each computed on its own from all its rows.
+
+    Rows are copied to every snapshot that they can matter for, so this costs as much as one job per
+    snapshot. `feature_panel` gives the same rows for less; this is what it is checked against.
+    """
+    cfg = cfg.with_types(event_types)
+    check_label_window(max(snapshots), cfg.horizon, observed_end)
+    at = F.filter(F.array(*map(moment, snapshots)), lambda s: F.col(C.TIME) <= add_days(s, cfg.horizon))
+    rows = clean.select(C.KEY, C.TIME, C.TYPE, C.AMOUNT, F.explode(at).alias(C.SNAPSHOT))
+    s = F.col(C.SNAPSHOT)
+    agg = rows.groupBy(C.SNAPSHOT, C.KEY).agg(*_row_aggregates(cfg, s, True)).where(F.col("_in_cohort"))
+    return _finish(agg, s, cfg, label=True, keep_snapshot=True)
+
+
+def _row_aggregates(cfg: FeatureConfig, s: Column, label: bool) -> list[Column]:
+    """Aggregates of one customer's rows up to a snapshot s, or up to the end of its label window."""
     t = F.col(C.TIME)
     typ = F.col(C.TYPE)
     strong = typ.isin(list(cfg.event_types))
     hist = t <= s
     strong_hist = strong & hist
-    upper = add_days(s, cfg.horizon) if label else s
-
-    aggs = [
-        F.max(F.when(strong_hist, t)).alias("_last_strong"),
-    ]
+    aggs = [F.max(F.when(strong_hist, t)).alias("_last_strong")]
     age = F.date_diff(F.to_date(s), F.to_date(t))
     for word in _day_words(cfg.windows):
         aggs.append(F.bit_or(F.when(strong_hist, _day_bit(age, word))).alias(f"_days_{word}"))
@@ -197,17 +226,9 @@ def customer_features(
     aggs.append(F.count(F.when(is_order, F.col(C.AMOUNT))).alias("_n_orders"))
     aggs.append(F.sum(F.when(is_order, F.col(C.AMOUNT))).alias("_revenue"))
     if label:
-        aggs.append(F.bool_or(strong & (t > s) & (t <= upper)).alias("_active"))
+        aggs.append(F.bool_or(strong & (t > s)).alias("_active"))
     aggs.append(F.bool_or(hist).alias("_in_cohort"))
-
-    agg = (
-        clean.select(C.KEY, C.TIME, C.TYPE, C.AMOUNT)
-        .where(t <= upper)
-        .groupBy(C.KEY)
-        .agg(*aggs)
-        .where(F.col("_in_cohort"))
-    )
-    return _finish(agg, s, cfg, label, keep_snapshot)
+    return aggs
 
 
 def cohort(clean: DataFrame, snapshot: dt.datetime) -> DataFrame:

@@ -12,6 +12,7 @@ rest. Every metric is exact; nothing is binned away.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -225,6 +226,21 @@ def quality_gate(roc: DataFrame, pr: DataFrame, by: Sequence[str] = ("model_id",
     return agg.withColumn("passed", ok)
 
 
+def gate_backtest(splits: DataFrame, min_roc: float | None = 0.7, min_pr: float | None = 0.5) -> DataFrame:
+    """One row: splits, those with metrics, their worst values, and whether these meet the floors.
+
+    A floor that is None always holds, as does one without any value to compare.
+    """
+    worst = splits.agg(
+        F.count(F.lit(1)).alias("n_splits"),
+        F.count_if(F.col("roc_auc").isNotNull() & F.col("pr_auc").isNotNull()).alias("n_evaluated"),
+        F.min("roc_auc").alias("worst_roc_auc"),
+        F.min("pr_auc").alias("worst_pr_auc"),
+    )
+    below = [F.coalesce(F.col(c) < floor, F.lit(False)) for c, floor in (("worst_roc_auc", min_roc), ("worst_pr_auc", min_pr)) if floor is not None]
+    return worst.withColumn("passed", ~reduce(Column.__or__, below, F.lit(False)))
+
+
 def raise_if_failed(checked: DataFrame, what: str) -> None:
     """Signal failure (raise) when any row of a written check has passed = false."""
     bad = checked.where(~F.col("passed")).limit(1).count()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from churnscope import config as C
 from churnscope.functions.expressions import zero_if_missing
+from churnscope.sources.tables import is_written
 
 NON_FEATURES = (C.KEY, C.SNAPSHOT, C.LABEL)
 
@@ -222,3 +223,20 @@ def load_bundle(spark: SparkSession, path: str, model_id: str | None = None) ->
     if meta_row is not None:
         b.meta = json.loads(meta_row["meta"])
     return b
+
+
+def make_current(spark: SparkSession, base: str, path: str) -> None:
+    """Record the saved bundle at `path` as the current model of the folder `base`.
+
+    The record only ever grows by one small file, whose commit is the moment of the switch: readers
+    see the model before or the one after, also if this run is stopped.
+    """
+    record = os.path.join(base, "current")
+    last = spark.read.parquet(record).agg(F.max("number")).first()[0] if is_written(spark, record) else 0
+    row = spark.createDataFrame([(last + 1, path)], "number long, path string")
+    row.coalesce(1).write.mode("append").parquet(record)
+
+
+def load_current(spark: SparkSession, base: str) -> LinearBundle:
+    """The current model of a folder in which `make_current` recorded one."""
+    return load_bundle(spark, spark.read.parquet(os.path.join(base, "current")).orderBy(F.desc("number")).first()["path"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from churnscope import config as C
 from churnscope.functions.expressions import days_between, floor_days, strip
+from churnscope.operators.quantiles import exact_quantiles
 
 QUANTILES = (0.5, 0.75, 0.9, 0.95, 0.99)
 
@@ -204,16 +205,16 @@ def customer_gap_profile(strong: DataFrame, qs: Sequence[float] = QUANTILES) ->
     """Distribution over customers (2+ strong rows) of each customer's mean gap."""
     per_key = strong_gaps(strong).groupBy(C.KEY).agg(F.avg(F.col("gap_days").cast("double")).alias("g"))
     names = ["p50", "p75", "p90", "p95", "p99"]
+    quantiles = exact_quantiles(per_key, [], "g", qs)  # one row, or none without any customer
     out = per_key.agg(
         F.count(F.lit(1)).alias("n_customers"),
         F.avg("g").alias("mean"),
         F.stddev_samp("g").alias("std"),
         F.min("g").alias("min"),
-        _interpolated(F.col("g"), qs).alias("_q"),
         F.max("g").alias("max"),
     )
-    return out.select(
-        "n_customers", "mean", "std", "min", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)], "max"
+    return out.join(F.broadcast(quantiles), F.lit(True), "left").select(
+        "n_customers", "mean", "std", "min", *[F.col("quantiles")[i].alias(nm) for i, nm in enumerate(names)], "max"
     )
 
 
@@ -240,7 +241,9 @@ def median_gap_by_type(clean: DataFrame) -> DataFrame:
     gaps = with_prev.select(
         C.TYPE, days_between(F.col("_prev_t"), F.col(C.TIME)).alias("gap")
     )
-    return gaps.groupBy(C.TYPE).agg(F.median("gap").alias("median_gap_days"))
+    types = clean.select(C.TYPE).distinct()  # a type without gaps has no median, but a row
+    medians = exact_quantiles(gaps, [C.TYPE], "gap", [0.5])
+    return types.join(medians, C.TYPE, "left").select(C.TYPE, F.col("quantiles")[0].alias("median_gap_days"))
 
 
 def event_diversity(clean: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
@@ -293,7 +296,7 @@ def top_share(clean: DataFrame, top_pct: float = 0.10, pairs: DataFrame | None =
 
 def event_type_profile(clean: DataFrame, n: int = 30) -> DataFrame:
     """Reach, gaps, diversity, active months and concentration per type, largest first."""
-    pairs = type_key_counts(clean).cache()
+    pairs = type_key_counts(clean)
     reach = event_reach(clean, pairs)
     out = (
         reach.join(median_gap_by_type(clean), C.TYPE, "left")

@@ -15,9 +15,10 @@ from churnscope import config as C
 from churnscope.functions.expressions import moment
 from churnscope.config import CalendarConfig, FeatureConfig
 from churnscope.operators import cleaning, features as fe, snapshots as sn
+from churnscope.operators.compare import compare_tables
 from churnscope.plans.common import LogContext, clean_log, log_context
 from churnscope.session import output_path
-from churnscope.sources.tables import write_and_reload
+from churnscope.sources.tables import replace_snapshots, write_and_reload
 
 
 def default_snapshot(ctx: LogContext, horizon_days: int = 30) -> dt.datetime:
@@ -153,13 +154,65 @@ def panel(ctx: LogContext, test_snapshot: dt.datetime, cal: CalendarConfig = C.D
     return cleaning.sanitize_numeric(table)
 
 
+def calendar_times(ctx: LogContext, test_snapshot: dt.datetime, cal: CalendarConfig = C.DEFAULT_CALENDAR) -> list[dt.datetime]:
+    """The calendar's training snapshots, newest first; fails if there are none."""
+    n = sn.require_calendar(sn.calendar_size(test_snapshot, ctx.bounds.min_time, cal))
+    return [test_snapshot - dt.timedelta(days=cal.step * k) for k in range(1, n + 1)]
+
+
 def pooled_training_panel(spark: SparkSession, data_dir: str, cal: CalendarConfig = C.DEFAULT_CALENDAR,
-                          out: str | None = None) -> DataFrame:
-    """Labelled rows stacked over every training snapshot, partitioned by snapshot on write."""
+                          out: str | None = None, keep_others: bool = False) -> DataFrame:
+    """Labelled rows stacked over every training snapshot, written with one folder for each.
+
+    It replaces earlier output; with `keep_others`, only that of its own snapshots.
+    """
     ctx = log_context(spark, data_dir)
-    table = panel(ctx, default_snapshot(ctx), cal)
-    return write_and_reload(spark, table, out or output_path(spark, "pooled_training_panel"),
-                            partition_by=None)
+    t = default_snapshot(ctx)
+    return replace_snapshots(spark, panel(ctx, t, cal), out or output_path(spark, "pooled_training_panel"),
+                             calendar_times(ctx, t, cal) if keep_others else None)
+
+
+class PanelMismatchError(RuntimeError):
+    """Raised when the panel differs from the single-snapshot tables."""
+
+
+def feature_panel_vs_union(spark: SparkSession, data_dir: str, cal: CalendarConfig = C.DEFAULT_CALENDAR,
+                           fail: bool = True, out: str | None = None) -> DataFrame:
+    """Per training snapshot, whether the pooled panel has the rows of a table built for it alone.
+
+    The comparison is written first; then any unmatched or different row is an error.
+    """
+    ctx = log_context(spark, data_dir)
+    t = default_snapshot(ctx)
+    rows = panel(ctx, t, cal)
+    alone = fe.features_at_each(ctx.clean, ctx.event_types, calendar_times(ctx, t, cal), observed_end=ctx.bounds.max_time)
+    compared = compare_tables(rows, cleaning.sanitize_numeric(alone), [C.SNAPSHOT, C.KEY])
+    churned = rows.groupBy(C.SNAPSHOT).agg(F.sum(C.LABEL).cast("long").alias("n_churned"))
+    per = compared.groupBy(C.SNAPSHOT).agg(
+        F.sum("n_left").alias("n_panel_rows"),
+        F.sum("n_right").alias("n_single_rows"),
+        F.sum("n_only_left").alias("n_only_panel"),
+        F.sum("n_only_right").alias("n_only_single"),
+        F.sum("n_different").alias("n_different"),
+    )
+    table = per.join(churned, C.SNAPSHOT, "left").select(
+        C.SNAPSHOT, "n_panel_rows", "n_single_rows", F.coalesce("n_churned", F.lit(0)).alias("n_churned"),
+        "n_only_panel", "n_only_single", "n_different",
+    )
+    stored = write_and_reload(spark, table, out or output_path(spark, "feature_panel_vs_union"))
+    if fail and not stored.where("n_only_panel + n_only_single + n_different > 0").isEmpty():
+        raise PanelMismatchError("the pooled panel is not the union of its snapshots' own tables")
+    return stored
+
+
+def late_arrival_feature_skew(spark: SparkSession, data_dir: str, cal: CalendarConfig = C.DEFAULT_CALENDAR) -> DataFrame:
+    """Per snapshot, how many customers' features look different now from what was loaded then.
+
+    Rows that arrive late make a backtest look better than live scoring, which never saw them.
+    """
+    ctx = log_context(spark, data_dir)
+    t = default_snapshot(ctx)
+    return fe.late_arrival_skew(ctx.clean, ctx.event_types, t, cal.step, 0, len(calendar_times(ctx, t, cal)))
 
 
 def time_split_sets(spark: SparkSession, data_dir: str, pooled: bool = True,

@@ -7,7 +7,10 @@ starts from stored rows instead of recomputing the feature aggregate.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import math
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from churnscope import config as C
 from churnscope.functions.expressions import moment
 from churnscope.config import CalendarConfig, ModelConfig
-from churnscope.operators import metrics as mt
+from churnscope.operators import cleaning, features as fe, metrics as mt
 from churnscope.operators import model as md
 from churnscope.operators import risk, training as tr
 from churnscope.operators import snapshots as sn
@@ -23,7 +26,7 @@ from churnscope.operators.sampling import class_counts, stratified_split
 from churnscope.plans.common import LogContext, log_context
 from churnscope.plans.features import default_snapshot, labelled_dataset, panel
 from churnscope.session import output_path
-from churnscope.sources.tables import write_and_reload, write_table
+from churnscope.sources.tables import is_written, read_table, replace_snapshots, write_and_reload, write_table
 
 PANEL_ID = (C.KEY, C.SNAPSHOT)
 
@@ -58,11 +61,15 @@ def _training_design(spark: SparkSession, data_dir: str, transform: bool = True)
     return ctx, design, cols, const, kept
 
 
-def constant_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model inputs that never vary over the pooled training rows, with their value."""
+def constant_feature_columns(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Model inputs that never vary over the pooled training rows, with their value.
+
+    The table is written into the folder of the calibrated model, beside what is trained without them.
+    """
     _, _, cols, const, _ = _training_design(spark, data_dir)
     rows = [(c, float(const[c])) for c in cols if c in const]
-    return spark.createDataFrame(rows, "feature string, value double")
+    table = spark.createDataFrame(rows, "feature string, value double").coalesce(1)
+    return write_and_reload(spark, table, os.path.join(out or output_path(spark, "model_calibrated"), "dropped_columns"))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +165,7 @@ def baseline_model_report(spark: SparkSession, data_dir: str, out: str | None =
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     n_train, n_test = train.count(), test.count()
-    cfg = ModelConfig(reg_param=1.0 / n_train, balanced=True, center=True, max_iter=1000, calibrate=False)
+    cfg = ModelConfig(reg_param=1.0 / n_train, balanced=True, center=True, calibrate=False)
     fit = tr.fit_logistic(train, kept, cfg)
     bundle = tr.uncalibrated_bundle(fit, "churn_lr_baseline", transforms=False)
     pred = _predict(test, bundle)
@@ -236,66 +243,135 @@ class NoSplitError(ValueError):
     """Raised when no backtest split fits in the log."""
 
 
-def _backtest(spark: SparkSession, data_dir: str, pooled: bool, max_evals: int,
-              cfg: ModelConfig, out: str | None, step: int = 30, warmup: int = 90,
-              horizon: int = 30) -> DataFrame:
-    ctx = log_context(spark, data_dir)
-    anchor = ctx.bounds.max_time - dt.timedelta(days=horizon)
-    earliest = ctx.bounds.min_time + dt.timedelta(days=warmup)
-    splits = []
-    j = 0
-    while anchor - dt.timedelta(days=step * (j + 1)) >= earliest:
-        splits.append(j)
-        j += 1
-    if max_evals > 0:
-        splits = splits[:max_evals]
-    if not splits:
+SPLIT_SCHEMA = (
+    "train_snapshot timestamp_ntz, test_snapshot timestamp_ntz, train_rows bigint, test_rows bigint, "
+    "train_churn_rate double, test_churn_rate double, roc_auc double, pr_auc double"
+)
+
+
+def backtest_splits(bounds: sn.TimeBounds, step: int = 30, lookback: int = 90, horizon: int = 30,
+                    max_evals: int = 0) -> list[tuple[dt.datetime, dt.datetime]]:
+    """(training, test) snapshots walking back from the latest labelled one, newest first."""
+    if step < horizon:
+        raise ValueError(f"a step of {step} days is shorter than the label horizon, so labels would overlap")
+    test, one_step, out = bounds.max_time - dt.timedelta(days=step), dt.timedelta(days=step), []
+    while test - one_step >= bounds.min_time + dt.timedelta(days=lookback) and len(out) < (max_evals or math.inf):
+        out.append((test - one_step, test))
+        test -= one_step
+    if not out:
         raise NoSplitError("no backtest split fits between the warm-up and the latest labelled snapshot")
-    k_last = max(splits) + 1
-    if pooled:
-        k_last = int((anchor - earliest) // dt.timedelta(days=step))
-    rows = panel(ctx, anchor, CalendarConfig(step=step, warmup=warmup), include_test=True)
-    stored = write_and_reload(spark, rows.where(F.col(C.SNAPSHOT) >= moment(anchor - dt.timedelta(days=step * k_last))),
-                              output_path(spark, "backtest_panel", run_scoped=True))
-    design = _design(stored)
-    cols = _inputs(design)
-    results = []
-    for j in sorted(splits, reverse=True):
-        test_s = anchor - dt.timedelta(days=step * j)
-        train_s = test_s - dt.timedelta(days=step)
-        if pooled:
-            train = design.where((F.col(C.SNAPSHOT) < moment(test_s)) & (F.col(C.SNAPSHOT) >= moment(earliest)))
-        else:
-            train = design.where(F.col(C.SNAPSHOT) == moment(train_s))
-        test = design.where(F.col(C.SNAPSHOT) == moment(test_s))
-        const = tr.constant_columns(train, cols)
-        kept = [c for c in cols if c not in const]
-        fitted = tr.fit_calibrated(train, kept, cfg, "backtest", identity=PANEL_ID)
-        roc, pr = _metrics(_predict(test, fitted.bundle))
-        tr_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(C.LABEL).alias("r")).first()
-        te_stats = test.agg(F.count(F.lit(1)).alias("n"), F.avg(C.LABEL).alias("r")).first()
-        label = train_s.strftime("%Y-%m-%d %H:%M:%S") if pooled else train_s
-        results.append((label, test_s, tr_stats["n"], te_stats["n"], tr_stats["r"], te_stats["r"], roc, pr))
-    first = "train_snapshot_label string" if pooled else "train_snapshot timestamp_ntz"
-    table = spark.createDataFrame(
-        results,
-        f"{first}, test_snapshot timestamp_ntz, train_rows bigint, test_rows bigint, "
-        "train_churn_rate double, test_churn_rate double, roc_auc double, pr_auc double",
-    ).orderBy("test_snapshot")
-    name = "pooled_backtest" if pooled else "rolling_backtest"
-    return write_and_reload(spark, table.coalesce(1), out or output_path(spark, name))
-
-
-def rolling_backtest(spark: SparkSession, data_dir: str, max_evals: int = 0,
-                     cfg: ModelConfig = C.BACKTEST_MODEL, out: str | None = None) -> DataFrame:
-    """Re-train on T - 30 days and test on T for monthly test snapshots, oldest first."""
-    return _backtest(spark, data_dir, False, max_evals, cfg, out)
-
-
-def pooled_backtest(spark: SparkSession, data_dir: str, max_evals: int = 0,
-                    cfg: ModelConfig = C.BACKTEST_MODEL, out: str | None = None) -> DataFrame:
-    """Expanding-window backtest: train on every calendar snapshot before each test snapshot."""
-    return _backtest(spark, data_dir, True, max_evals, cfg, out)
+    return out
+
+
+def evaluate_split(train: DataFrame, test: DataFrame, cfg: ModelConfig) -> tuple:
+    """Row counts, churn rates, ROC-AUC and PR-AUC of a model fitted on one design matrix, tested on another.
+
+    The metrics are null where a fold would lack a class in training, or the test rows do.
+    """
+    sides = [class_counts(rows) for rows in (train, test)]
+    sizes = [sum(counts.values()) for counts in sides]
+    rates = [counts.get(1, 0) / n if n else None for counts, n in zip(sides, sizes)]
+    least = [min(counts.get(0, 0), counts.get(1, 0)) for counts in sides]
+    if least[0] < cfg.folds or least[1] < 1:
+        return (*sizes, *rates, None, None)
+    cols = _inputs(train)
+    const = tr.constant_columns(train, cols)
+    fitted = tr.fit_calibrated(train, [c for c in cols if c not in const], cfg, "backtest", identity=PANEL_ID)
+    return (*sizes, *rates, *_metrics(_predict(test, fitted.bundle)))
+
+
+def _fingerprint(ctx: LogContext, *settings) -> str:
+    """A name for a log and settings; other rows or settings give another."""
+    log = ctx.clean.agg(F.count(F.lit(1)), F.sum(F.xxhash64(C.KEY, C.TIME, C.TYPE, C.AMOUNT).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((tuple(log), ctx.event_types, ctx.bounds, settings)).encode()).hexdigest()[:16]
+
+
+def backtest(spark: SparkSession, ctx: LogContext, pooled: bool, max_evals: int = 0, cfg: ModelConfig = C.BACKTEST_MODEL,
+             step: int = 30, lookback: int = 90) -> DataFrame:
+    """Train and test at past snapshots; one row per split, oldest first.
+
+    Every split's result is recorded as soon as it is there. A later run over the same log with the
+    same settings takes up those it finds, so that a stopped backtest goes on where it was.
+    """
+    splits = backtest_splits(ctx.bounds, step, lookback, C.DEFAULT_FEATURES.horizon, max_evals)
+    record = output_path(spark, f"backtest_splits/{_fingerprint(ctx, pooled, cfg, step, lookback)}")
+    done = {row["test_snapshot"] for row in spark.read.parquet(record).collect()} if is_written(spark, record) else set()
+    todo = [split for split in splits if split[1] not in done]
+    if todo:
+        anchor = splits[0][1]
+        size = sn.calendar_size(anchor, ctx.bounds.min_time, CalendarConfig(step=step, warmup=lookback))
+        oldest = size if pooled else (anchor - todo[-1][0]) // dt.timedelta(days=step)
+        rows = fe.feature_panel(ctx.clean, ctx.event_types, anchor, step, 0, oldest, observed_end=ctx.bounds.max_time)
+        path = output_path(spark, "backtest_panel", run_scoped=True)
+        design = _design(replace_snapshots(spark, cleaning.sanitize_numeric(rows), path))
+    at = F.col(C.SNAPSHOT)
+    for train_at, test_at in todo:
+        train = design.where(at < moment(test_at) if pooled else at == moment(train_at))
+        result = (train_at, test_at, *evaluate_split(train, design.where(at == moment(test_at)), cfg))
+        spark.createDataFrame([result], SPLIT_SCHEMA).coalesce(1).write.mode("append").parquet(record)
+    wanted = spark.read.parquet(record).where(F.col("test_snapshot") >= moment(splits[-1][1]))
+    return wanted.dropDuplicates(["test_snapshot"]).coalesce(1).sortWithinPartitions("test_snapshot")
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str, max_evals: int = 0, cfg: ModelConfig = C.BACKTEST_MODEL,
+                     step: int = 30, lookback: int = 90, out: str | None = None) -> DataFrame:
+    """Re-train one step before each test snapshot, a step apart, oldest first; written."""
+    table = backtest(spark, log_context(spark, data_dir), False, max_evals, cfg, step, lookback)
+    return write_and_reload(spark, table, out or output_path(spark, "rolling_backtest"))
+
+
+def pooled_backtest(spark: SparkSession, data_dir: str, max_evals: int = 0, cfg: ModelConfig = C.BACKTEST_MODEL,
+                    step: int = 30, lookback: int = 90, out: str | None = None) -> DataFrame:
+    """Expanding-window backtest: train on every calendar snapshot before each test snapshot; written."""
+    table = backtest(spark, log_context(spark, data_dir), True, max_evals, cfg, step, lookback)
+    label = F.date_format("train_snapshot", "yyyy-MM-dd HH:mm:ss").alias("train_snapshot_label")
+    table = table.select(label, *table.columns[1:])
+    return write_and_reload(spark, table, out or output_path(spark, "pooled_backtest"))
+
+
+def backtest_quality_gate(spark: SparkSession, data_dir: str, min_roc: float | None = 0.7, min_pr: float | None = 0.5,
+                          fail: bool = True, step: int = 30, lookback: int = 90, out: str | None = None) -> DataFrame:
+    """Backtest over the whole log and fail when the worst split falls below a floor.
+
+    The backtest table is written first. Splits that can't be trained or tested count in n_splits only.
+    """
+    base = out or output_path(spark, "backtest_quality_gate")
+    table = rolling_backtest(spark, data_dir, step=step, lookback=lookback, out=os.path.join(base, "backtest"))
+    gate = mt.gate_backtest(table, min_roc, min_pr)
+    stored = write_and_reload(spark, gate, os.path.join(base, "gate"))
+    if fail:
+        mt.raise_if_failed(stored, "backtest quality gate")
+    return stored
+
+
+def promote_better_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Retrain, compare with the stored model on the latest labelled snapshot, keep the better one.
+
+    Both models are saved below `out`, and a record there names the current one; scoring jobs load it
+    with `model.load_current`. A tie keeps the stored model.
+    """
+    ctx = log_context(spark, data_dir)
+    base = out or output_path(spark, "churn_models")
+    paths = {name: os.path.join(base, f"{name}-{uuid.uuid4().hex}") for name in ("stored", "new")}
+    stored = md.bundle_from_tables(*(read_table(spark, data_dir, t) for t in ("model_folds", "model_terms")), "churn_lr_calibrated")
+    md.save_bundle(spark, stored, paths["stored"])
+    new, _ = train_model(spark, ctx, paths["new"])
+    test = labelled_dataset(ctx, default_snapshot(ctx))
+    present = set(test.columns)
+    both = F.array(*[F.struct(F.lit(name).alias("candidate"), md.probability_expr(bundle, present).alias(C.PROBABILITY))
+                     for name, bundle in (("stored", stored), ("new", new))])
+    scores = test.select(C.LABEL, F.inline(both))
+    scores = write_and_reload(spark, scores, output_path(spark, "candidate_scores", run_scoped=True))
+    split = ["candidate"]
+    metrics = mt.roc_auc(scores, split).join(mt.average_precision(scores, split).select("candidate", "pr_auc"), split).collect()
+    roc = {row["candidate"]: row["roc_auc"] for row in metrics}
+    better = roc["new"] is not None and roc["new"] > roc["stored"]
+    current = "new" if better else "stored"
+    md.make_current(spark, base, paths[current])
+    return spark.createDataFrame(
+        [(m["candidate"], m["n_rows"], m["n_positive"], m["roc_auc"], m["pr_auc"], m["candidate"] == current) for m in metrics],
+        "candidate string, n_rows bigint, n_churned bigint, roc_auc double, pr_auc double, is_current boolean",
+    )
 
 
 def train_and_score_end_to_end(spark: SparkSession, data_dir: str, n_top: int = 5000,

@@ -15,20 +15,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from churnscope import config as C
 from churnscope.functions.expressions import moment
 from churnscope.operators import cleaning
+from churnscope.sources.tables import is_written
 
 PROGRESS_SCHEMA = "batch long, lo timestamp_ntz, hi timestamp_ntz, state string"
 
 
 def _progress(spark: SparkSession, target: str) -> list:
-    try:
-        rows = spark.read.parquet(os.path.join(target, "_progress")).collect()
-    except AnalysisException:
-        return []
+    path = os.path.join(target, "_progress")
+    rows = spark.read.parquet(path).collect() if is_written(spark, path) else []
     return sorted(rows, key=lambda r: (r["batch"], r["state"] != "planned"))
 
 
