@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import math
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -263,21 +265,38 @@ def backtest_splits(bounds: sn.TimeBounds, step: int = 30, lookback: int = 90, h
     return out
 
 
-def evaluate_split(train: DataFrame, test: DataFrame, cfg: ModelConfig) -> tuple:
-    """Row counts, churn rates, ROC-AUC and PR-AUC of a model fitted on one design matrix, tested on another.
+#: Splits whose models are fitted in the same passes, and whose results are recorded together.
+SPLITS_AT_ONCE = 12
+
+
+def evaluate_splits(design: DataFrame, splits: Sequence[tuple[dt.datetime, dt.datetime]], pooled: bool, cfg: ModelConfig) -> list[tuple]:
+    """A row of SPLIT_SCHEMA for each (training, test) pair of snapshots of a panel's design matrix.
 
     The metrics are null where a fold would lack a class in training, or the test rows do.
     """
-    sides = [class_counts(rows) for rows in (train, test)]
-    sizes = [sum(counts.values()) for counts in sides]
-    rates = [counts.get(1, 0) / n if n else None for counts, n in zip(sides, sizes)]
-    least = [min(counts.get(0, 0), counts.get(1, 0)) for counts in sides]
-    if least[0] < cfg.folds or least[1] < 1:
-        return (*sizes, *rates, None, None)
-    cols = _inputs(train)
-    const = tr.constant_columns(train, cols)
-    fitted = tr.fit_calibrated(train, [c for c in cols if c not in const], cfg, "backtest", identity=PANEL_ID)
-    return (*sizes, *rates, *_metrics(_predict(test, fitted.bundle)))
+    at, cols = F.col(C.SNAPSHOT), _inputs(design)
+    sizes = {row[C.SNAPSHOT]: (row["n"], row["churned"]) for row in
+             design.groupBy(C.SNAPSHOT).agg(F.count(F.lit(1)).alias("n"), F.sum(C.LABEL).alias("churned")).collect()}
+    if pooled:
+        fits = {train: tr.fit_calibrated_sets(design.where(at <= moment(train)), cols, cfg, identity=PANEL_ID).get(()) for train, _ in splits}
+    else:
+        rows = design.where(at.isin([moment(train) for train, _ in splits]))
+        fits = {key[0]: one for key, one in tr.fit_calibrated_sets(rows, cols, cfg, [C.SNAPSHOT]).items()}
+    models = {test: fits[train] for train, test in splits if fits.get(train)}
+    metrics = {}
+    if models:
+        path = output_path(design.sparkSession, "backtest_predictions", run_scoped=True)
+        scores = write_and_reload(design.sparkSession, tr.set_probabilities(design, models), path)
+        pr = mt.average_precision(scores, [C.SNAPSHOT]).select(C.SNAPSHOT, "pr_auc")
+        metrics = {row[C.SNAPSHOT]: (row["roc_auc"], row["pr_auc"]) for row in mt.roc_auc(scores, [C.SNAPSHOT]).join(pr, C.SNAPSHOT).collect()}
+    results = []
+    for train, test in splits:
+        used = [s for s in sizes if s == train or pooled and s < train]
+        n, churned = (sum(sizes[s][i] for s in used) for i in (0, 1))
+        tested, lost = sizes[test]
+        found = metrics.get(test, (None, None)) if 0 < lost < tested else (None, None)
+        results.append((train, test, n, tested, churned / n, lost / tested, *found))
+    return results
 
 
 def _fingerprint(ctx: LogContext, *settings) -> str:
@@ -290,7 +309,7 @@ def backtest(spark: SparkSession, ctx: LogContext, pooled: bool, max_evals: int
              step: int = 30, lookback: int = 90) -> DataFrame:
     """Train and test at past snapshots; one row per split, oldest first.
 
-    Every split's result is recorded as soon as it is there. A later run over the same log with the
+    Results are recorded as soon as they are there, a few splits at a time. A later run over the same log with the
     same settings takes up those it finds, so that a stopped backtest goes on where it was.
     """
     splits = backtest_splits(ctx.bounds, step, lookback, C.DEFAULT_FEATURES.horizon, max_evals)
@@ -304,11 +323,9 @@ def backtest(spark: SparkSession, ctx: LogContext, pooled: bool, max_evals: int
         rows = fe.feature_panel(ctx.clean, ctx.event_types, anchor, step, 0, oldest, observed_end=ctx.bounds.max_time)
         path = output_path(spark, "backtest_panel", run_scoped=True)
         design = _design(replace_snapshots(spark, cleaning.sanitize_numeric(rows), path))
-    at = F.col(C.SNAPSHOT)
-    for train_at, test_at in todo:
-        train = design.where(at < moment(test_at) if pooled else at == moment(train_at))
-        result = (train_at, test_at, *evaluate_split(train, design.where(at == moment(test_at)), cfg))
-        spark.createDataFrame([result], SPLIT_SCHEMA).coalesce(1).write.mode("append").parquet(record)
+    for some in itertools.batched(todo, SPLITS_AT_ONCE):
+        results = evaluate_splits(design, some, pooled, cfg)
+        spark.createDataFrame(results, SPLIT_SCHEMA).coalesce(1).write.mode("append").parquet(record)
     wanted = spark.read.parquet(record).where(F.col("test_snapshot") >= moment(splits[-1][1]))
     return wanted.dropDuplicates(["test_snapshot"]).coalesce(1).sortWithinPartitions("test_snapshot")
 
@@ -357,11 +374,10 @@ def promote_better_model(spark: SparkSession, data_dir: str, out: str | None = N
     md.save_bundle(spark, stored, paths["stored"])
     new, _ = train_model(spark, ctx, paths["new"])
     test = labelled_dataset(ctx, default_snapshot(ctx))
-    present = set(test.columns)
-    both = F.array(*[F.struct(F.lit(name).alias("candidate"), md.probability_expr(bundle, present).alias(C.PROBABILITY))
-                     for name, bundle in (("stored", stored), ("new", new))])
-    scores = test.select(C.LABEL, F.inline(both))
-    scores = write_and_reload(spark, scores, output_path(spark, "candidate_scores", run_scoped=True))
+    test = write_and_reload(spark, test, output_path(spark, "candidate_test_rows", run_scoped=True))
+    by_model = [test.select(F.lit(name).alias("candidate"), C.LABEL, md.probability_expr(bundle, set(test.columns)).alias(C.PROBABILITY))
+                for name, bundle in (("stored", stored), ("new", new))]
+    scores = write_and_reload(spark, by_model[0].union(by_model[1]), output_path(spark, "candidate_scores", run_scoped=True))
     split = ["candidate"]
     metrics = mt.roc_auc(scores, split).join(mt.average_precision(scores, split).select("candidate", "pr_auc"), split).collect()
     roc = {row["candidate"]: row["roc_auc"] for row in metrics}

@@ -115,8 +115,8 @@ def test_backtest_skips_and_resumes(spark, monkeypatch):
     first = modeling.backtest(spark, ctx, False, max_evals=1).collect()
     assert len(first) == 1 and first[0]["test_snapshot"] == splits[0][1]
     evaluated = []
-    evaluate = modeling.evaluate_split
-    monkeypatch.setattr(modeling, "evaluate_split", lambda *args: evaluated.append(1) or evaluate(*args))
+    evaluate = modeling.evaluate_splits
+    monkeypatch.setattr(modeling, "evaluate_splits", lambda design, some, *args: evaluated.extend(some) or evaluate(design, some, *args))
     table = modeling.backtest(spark, ctx, False)
     rows = table.collect()
     assert len(evaluated) == len(splits) - 1 and [row["test_snapshot"] for row in rows] == [test for _, test in reversed(splits)]
