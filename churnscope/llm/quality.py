@@ -95,7 +95,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label")
     ordered = examples.repartition(1).sortWithinPartitions("doc_id").select("text", "label")
-    return np.frombuffer(ordered.mapInArrow(_train, "weights binary").first()[0], np.float32)
+    model = ordered.mapInArrow(_train, "weights binary").first()  # none without a labelled document
+    return np.frombuffer(model[0], np.float32) if model else np.zeros(SLOTS + 1, np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, text: str = "text", into: str = "score") -> DataFrame:
