@@ -23,6 +23,8 @@ PASSAGE = 100
 ANCHOR = 16
 #: Stretches of text that one shard holds, about.
 SHARD_STRETCHES = 20_000
+#: Texts that a task looks at together hold about so many bytes; it needs about 70 times as much.
+SLICE_BYTES = 500_000
 
 _BYTES = byte_values(31)
 _BASE = 0x9E3779B97F4A7C15
@@ -61,7 +63,7 @@ def stretches(texts: Texts) -> dict[str, np.ndarray]:
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in texts_of(batch.column(1)):
+        for first, texts in texts_of(batch.column(1), SLICE_BYTES):
             found = stretches(texts)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0).take(pa.array(first + found["text"])),
@@ -134,7 +136,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null and octet_length(text) >= 100")
     found = docs.mapInArrow(_stretch_rows, "doc_id long, start long, windows long, anchor long, content long")
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = stored(found.join(shared.hint("shuffle_hash"), "anchor"))
+    found = stored(found.join(shared, "anchor"))
     place = F.struct("doc_id", "start")
     firsts = stored(found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first")))
     copies = found.join(firsts, ["anchor", "content"]).where(place > F.struct("first.doc_id", "first.start"))
