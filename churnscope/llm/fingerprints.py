@@ -8,18 +8,22 @@ with their lengths; containment is the share of a text's length that another one
 
 from __future__ import annotations
 
+import hashlib
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from churnscope.llm.words import Texts, byte_values, mix, powers_to, texts_of
 
 SHORTEST, NORMAL, LONGEST = 16, 64, 256
 STRICT_BITS, LOOSE_BITS = 7, 5
+#: Texts that a task looks at together hold about so many bytes.
+SLICE_BYTES = 500_000
 _GEAR = (byte_values(23) >> np.uint64(32)).astype(np.uint32)
 _DIGEST = byte_values(29)
 
@@ -79,17 +83,17 @@ def _weight(chunks: set[str]) -> int:
     return sum(int(chunk[11:]) for chunk in chunks)
 
 
+def _share(one: str, other: str) -> float:
+    if not one or one == other:
+        return float(one == other)
+    own = set(one.split(","))
+    return _weight(own & set(other.split(",")) - {""}) / _weight(own)
+
+
 @F.pandas_udf(DoubleType())
 def containment(one: pd.Series, other: pd.Series) -> pd.Series:
     """Share (0 to 1) of the length in fingerprint `one` that `other` holds too; 1 for two empty ones."""
-    shares = []
-    for a, b in zip(one, other):
-        if not a or a == b:
-            shares.append(float((a or "") == (b or "")))
-            continue
-        own = set(a.split(","))
-        shares.append(_weight(own & set((b or "").split(",")) - {""}) / _weight(own))
-    return pd.Series(shares, index=one.index, dtype="float64")
+    return pd.Series([_share(a or "", b or "") for a, b in zip(one, other)], index=one.index, dtype="float64")
 
 
 def beside_next(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -103,7 +107,7 @@ def beside_next(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     splits = docs.approxQuantile(key, [k / ranges for k in range(1, ranges)], 0.25 / ranges)
     above = F.size(F.filter(F.array(*map(F.lit, sorted(set(splits)))), lambda split: split < F.col(key))) if splits else F.lit(0)
     dealt = docs.withColumn("range", above)
-    firsts = sorted(dealt.groupBy("range").agg(F.max(key).alias("first")).collect(), reverse=True)
+    firsts = sorted(dealt.where(F.col(key).isNotNull()).groupBy("range").agg(F.max(key).alias("first")).collect(), reverse=True)
     if not firsts:
         return dealt.withColumn("next_in_line", F.lit(False))
     before = {row["first"]: firsts[k - 1]["range"] for k, row in enumerate(firsts)}
@@ -112,26 +116,57 @@ def beside_next(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return dealt.withColumn("next_in_line", F.lit(False)).union(heads.withColumn("next_in_line", F.lit(True)))
 
 
+def _edited_rows(pairs: list[tuple]) -> pa.RecordBatch:
+    """What an edit of each text by the start of its successor does to its fingerprint."""
+    edited = [text[: len(text) - len(text) // 3] + after[: len(text) // 3] for _, text, _, after, _ in pairs]
+    prints = [one for _, texts in texts_of(pa.array(edited, pa.large_string()), SLICE_BYTES) for one in _fingerprints(texts)]
+    rows = [
+        (doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), own, new, _share(own, new), _share(own, following))
+        for (doc_id, text, own, _, following), changed, new in zip(pairs, edited, prints)
+    ]
+    return pa.RecordBatch.from_pylist([dict(zip(_EDITED.names, row)) for row in rows], _EDITED)
+
+
+_EDITED = pa.schema([
+    ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
+    ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+])
+
+
+def _edit_in_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come range by range, each followed by its successor, so every text is fingerprinted once."""
+    waiting = None
+    for batch in batches:
+        for first, texts in texts_of(batch["text"], SLICE_BYTES):
+            keys = batch.select(["range", "doc_id", "next_in_line"]).slice(first, len(texts)).to_pylist()
+            pairs = []
+            for row, start, end, own in zip(keys, texts.bounds[:-1], texts.bounds[1:], _fingerprints(texts)):
+                text = texts.data[start:end].tobytes().decode()
+                if waiting:
+                    follows = waiting[0] == row["range"]
+                    pairs.append((*waiting[1:], text if follows else "", own if follows else ""))
+                waiting = None if row["next_in_line"] else (row["range"], row["doc_id"], text, own)
+            if pairs:
+                yield _edited_rows(pairs)
+    if waiting:
+        yield _edited_rows([(*waiting[1:], "", "")])
+
+
+def edit_and_compare(docs: DataFrame) -> DataFrame:
+    """Fingerprint every row of docs (doc_id, text), a copy edited from the next row, and compare.
+
+    The copy's last third is replaced by as much of the start of the next text, by falling doc_id;
+    the first follows the last. Null texts count as empty. Rows without a doc_id, and rows that
+    share one, stand in any order beside each other.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    line = beside_next(rows).repartition("range").sortWithinPartitions("range", "next_in_line", F.desc("doc_id"))
+    return line.mapInArrow(
+        _edit_in_line,
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
+    )
+
+
 def edited_documents(spark, data_dir: str) -> DataFrame:
     """Fingerprint every document and a copy whose last third is replaced from the next document."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    line = Window.partitionBy("range").orderBy("next_in_line", F.desc("doc_id"))
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    texts = (
-        beside_next(docs)
-        .withColumn("n_chars", F.length("text"))
-        .withColumn("next_text", F.coalesce(F.lead("text").over(line), F.lit("")))
-        .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars") - third), F.substring("next_text", F.lit(1), third)))
-    )
-    prints = texts.where("not next_in_line").select(
-        "doc_id",
-        F.col("n_chars").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("text").alias("fingerprint"),
-        fingerprint("edited").alias("edited_fingerprint"),
-        fingerprint("next_text").alias("next_fingerprint"),
-    )
-    return prints.withColumns({
-        "near_edited": containment("fingerprint", "edited_fingerprint"),
-        "near_next": containment("fingerprint", "next_fingerprint"),
-    }).drop("next_fingerprint")
+    return edit_and_compare(spark.read.parquet(f"{data_dir}/documents.parquet"))

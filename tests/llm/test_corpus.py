@@ -73,6 +73,16 @@ def test_fingerprints(docs):
     assert same == empty == 1 and other < 0.2 and none == 0
 
 
+def test_edited_copies(docs):
+    found = rows_by_id(fingerprints.edit_and_compare(docs))
+    for k, text in enumerate(TEXTS):
+        text, after = text or "", TEXTS[k - 1] or ""
+        edited = text[: len(text) - len(text) // 3] + after[: len(text) // 3]
+        assert found[k]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and found[k]["n_chars"] == len(text)
+        assert found[k]["fingerprint"] == found[(k - 1) % len(TEXTS)]["fingerprint"] or text != after
+    assert len(found) == len(TEXTS) and found[7]["near_next"] == 1 and found[16]["near_edited"] > 0.6
+
+
 def test_repeated_passages(docs):
     seen, found = set(), rows_by_id(repeated_passages.drop_repeated_passages(docs))
     for k, text in enumerate(TEXTS):
@@ -154,6 +164,12 @@ def test_quality(spark):
     assert quality.keep_good(table, weights).columns == table.columns
 
 
+def test_quality_without_labels(docs):
+    weights = quality.train(docs, docs.selectExpr("doc_id", "cast(null as int) as label"))
+    assert not weights.any() and {row["score"] for row in quality.score(docs, weights).collect()} == {0.5}
+    assert quality.score(docs.limit(0), quality.train(docs.limit(0), docs.selectExpr("doc_id", "1 as label"))).count() == 0
+
+
 def test_personal_data(spark):
     key = hashlib.sha1(b"made up").hexdigest()
     texts = [
@@ -194,7 +210,7 @@ def test_forms_seed_patterns(spark, kind):
 
 @pytest.mark.parametrize("operator", [
     packing.pack, lengths.length_histogram, repeated_passages.drop_repeated_passages, repeated_lines.drop_repeated_lines,
-    near_copies.group_near_copies, personal_data.find_personal_data,
+    near_copies.group_near_copies, personal_data.find_personal_data, fingerprints.edit_and_compare,
 ])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
