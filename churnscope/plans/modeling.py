@@ -361,6 +361,26 @@ def backtest_quality_gate(spark: SparkSession, data_dir: str, min_roc: float | N
     return stored
 
 
+def stored_model_backtest(spark: SparkSession, data_dir: str, model_id: str = "churn_lr_calibrated",
+                          cal: CalendarConfig = C.DEFAULT_CALENDAR, out: str | None = None) -> DataFrame:
+    """Score every past snapshot with the stored model unchanged, to see how it ages; written."""
+    ctx = log_context(spark, data_dir)
+    bundle = md.bundle_from_tables(*(read_table(spark, data_dir, t) for t in ("model_folds", "model_terms")), model_id)
+    rows = panel(ctx, default_snapshot(ctx), cal, include_test=True)
+    scores = rows.select(C.SNAPSHOT, C.LABEL, md.probability_expr(bundle, set(rows.columns)).alias(C.PROBABILITY))
+    scores = write_and_reload(spark, scores, output_path(spark, "past_scores", run_scoped=True))
+    sizes = scores.groupBy(C.SNAPSHOT).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.sum(C.LABEL).cast("long").alias("n_churned"),
+        F.avg(C.LABEL).alias("churn_rate"),
+        F.avg(C.PROBABILITY).alias("mean_probability"),
+    )
+    roc = mt.roc_auc(scores, [C.SNAPSHOT]).select(C.SNAPSHOT, "roc_auc")
+    pr = mt.average_precision(scores, [C.SNAPSHOT]).select(C.SNAPSHOT, "pr_auc")
+    table = sizes.join(roc, C.SNAPSHOT, "left").join(pr, C.SNAPSHOT, "left")
+    return write_and_reload(spark, table, out or output_path(spark, "stored_model_backtest"))
+
+
 def promote_better_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Retrain, compare with the stored model on the latest labelled snapshot, keep the better one.
 

@@ -16,7 +16,8 @@ from churnscope.operators.compare import compare_tables
 from churnscope.operators.quantiles import exact_quantiles
 from churnscope.operators.snapshots import TimeBounds
 from churnscope.plans import modeling
-from churnscope.plans.common import LogContext
+from churnscope.plans.common import LogContext, log_context
+from churnscope.plans.scoring import stored_bundle
 from churnscope.sources.tables import read_export_csv, replace_snapshots
 
 T = dt.datetime
@@ -154,6 +155,19 @@ def test_promotion_keeps_the_better_model(spark, sf001):
     assert rows["new"]["n_rows"] == rows["stored"]["n_rows"] and ("train_rows" in md.load_current(spark, base).meta) == (better == "new")
 
 
+def test_stored_model_at_one_past_snapshot(spark, sf001):
+    row = modeling.stored_model_backtest(spark, sf001).orderBy(F.desc(C.SNAPSHOT)).offset(3).first()
+    ctx = log_context(spark, sf001)
+    assert row[C.SNAPSHOT] == ctx.bounds.max_time - dt.timedelta(days=120)
+    table = fe.customer_features(ctx.clean, ctx.event_types, row[C.SNAPSHOT], label=True)
+    bundle = stored_bundle(spark, sf001)
+    scored = table.select(C.LABEL, md.probability_expr(bundle, set(table.columns))).collect()
+    lost, stayed = (np.array([p for label, p in scored if label == which]) for which in (1, 0))
+    above = (lost[:, None] > stayed).mean() + (lost[:, None] == stayed).mean() / 2
+    assert (row["n_customers"], row["n_churned"]) == (len(scored), len(lost))
+    assert row["roc_auc"] == pytest.approx(above) and row["mean_probability"] == pytest.approx(np.mean([p for _, p in scored]))
+
+
 def test_csv_columns_by_name(spark):
     folder = tempfile.mkdtemp(prefix="csv files-")
     for name, text in {"1.csv": "a,b\n1,2\n3,\n", "2.csv": 'b,a,c\n5,4,"x\ny"\n', "3.csv": "a,b\n6,7\n"}.items():
