@@ -2,8 +2,9 @@
 
 A source's target divided by its size is the number of copies that each of its documents
 should get. The fraction is rounded by pivotal sampling: two documents trade probability,
-weighed by size, until one of them is settled. Groups of documents leave one unsettled document
-each, and these are settled in further rounds of groups, so a source ends near its target.
+weighed by size, until one of them is settled. Which one gains is drawn such that neither gains
+on average, so every document keeps its own chance. Groups of documents leave one unsettled
+document each, and these are settled in further rounds of groups, so a source ends near its target.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return sources.select("source", "source_size", "documents", target.alias("target"))
 
 
-def _draw(doc_id, seed: int) -> float:
+def _draw(doc_id, seed: str) -> float:
     """A number from 0 to 1 that depends on the document and the seed alone."""
     return int.from_bytes(hashlib.blake2b(f"{seed}:{doc_id}".encode(), digest_size=8).digest()) / 2**64
 
@@ -69,31 +70,31 @@ def _snap(share: float) -> float:
     return float(round(share)) if abs(share - round(share)) < 1e-9 else share
 
 
-def _settle(seed: int, last: bool):
+def _settle(seed: str, last: bool):
     """Round the fractional copies of one group; all but one document of it are settled.
 
-    From the longest document on, an unsettled one draws whether it goes up or down, and takes
-    from or gives to the next documents until it is there. What stays open is short.
+    From the longest document on, the unsettled one trades words with the next. Trades keep the
+    words that the group takes. The one that stays open at the end is mostly short.
     """
 
     def settle(group: pa.Table) -> pa.Table:
         rows = group.sort_by([("size", "descending"), ("doc_id", "ascending")]).to_pydict()
         ids, sizes, shares = rows["doc_id"], rows["size"], rows["share"]
-        held, up = None, False
+        held = None
         for k, size in enumerate(sizes):
             if size == 0 or shares[k] in (0.0, 1.0):
                 shares[k] = float(shares[k] == 1.0)
                 continue
             if held is not None:
-                mine, yours = shares[held] * sizes[held], shares[k] * size
-                moved = min(yours, sizes[held] - mine) if up else -min(mine, size - yours)
-                shares[held] = _snap((mine + moved) / sizes[held])
-                shares[k] = _snap((yours - moved) / size)
+                gain = min((1 - shares[held]) * sizes[held], shares[k] * size)
+                loss = min(shares[held] * sizes[held], (1 - shares[k]) * size)
+                moved = gain if _draw(ids[k], seed) * (gain + loss) < loss else -loss
+                shares[held] = _snap(shares[held] + moved / sizes[held])
+                shares[k] = _snap(shares[k] - moved / size)
             if held is None or shares[held] in (0.0, 1.0):
                 held = k if 0 < shares[k] < 1 else None
-                up = held is not None and _draw(ids[k], seed) < shares[k]
         if last and held is not None:
-            shares[held] = float(up)
+            shares[held] = float(_draw(ids[held], f"{seed}:last") < shares[held])
         return group.schema.empty_table() if not ids else pa.Table.from_pydict(rows, schema=group.schema)
 
     return settle
@@ -117,7 +118,7 @@ def copies(sizes: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame:
     settled = None
     while True:
         group = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("documents") / size_of_group))
-        rounds = rows.groupBy("source", group.alias("_group")).applyInArrow(_settle(seed, largest <= size_of_group), rows.schema)
+        rounds = rows.groupBy("source", group.alias("_group")).applyInArrow(_settle(f"{seed}:{size_of_group}", largest <= size_of_group), rows.schema)
         rounds = stored(rounds)
         done = rounds.where("share in (0, 1)")
         settled = done if settled is None else settled.union(done)
