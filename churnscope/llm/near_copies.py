@@ -2,8 +2,9 @@
 
 Similar sets must share many shingles (T-occurrence), so most of the inverted index is never
 merged. Each document posts the low end of its hashed shingles, sets its longest lists aside,
-and stays a candidate only if enough short lists hold others too. Candidates that share a
-list are then searched together: short lists are merged, long ones probed by binary search.
+and stays a candidate only if enough short lists hold others too. Documents meet under the
+smallest document of a list that they share. Those that meet are searched with an inverted
+index of their own: short lists are merged, long ones probed by binary search (DivideSkip).
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from churnscope.llm.words import shingles, texts_of, word_hashes
 WORDS = 5
 PERCENT = 80
 #: Shingles that one task compares, about; larger groups are split over several tasks.
-TASK_SHINGLES = 1_500_000
+TASK_SHINGLES = 500_000
 #: Shingles of small groups that share a task, about.
 SHARD_SHINGLES = 400_000
-#: Beyond so many candidates of one document, all its lists are merged instead of probed.
-PROBED = 8
+#: What it costs to probe a list, against merging it; the higher, the fewer lists are probed.
+PROBE_COST = 0.1
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -67,46 +68,70 @@ def _describe(words: int, percent: int):
 
 
 def candidates(sets: DataFrame) -> DataFrame:
-    """Links (a, b) such that similar documents of sets (doc_id, needed, keys) are connected; others may be too."""
+    """Where documents of sets (doc_id, needed, keys) meet: rows of doc_id and group.
+
+    Any two similar documents have a group in common; others may have one too.
+    """
     posted = sets.select("doc_id", "needed", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.count(F.lit(1)).alias("length"), F.min("doc_id").alias("first")).where("length > 1")
     kept = F.slice(F.array_sort("lists"), F.lit(1), F.size("lists") - F.col("needed") + 1)
     return (
-        posted.join(shared.hint("shuffle_hash"), "key")
+        posted.join(shared.hint("merge"), "key")
         .groupBy("doc_id", "needed").agg(F.collect_list(F.struct("length", "key", "first")).alias("lists"))
         .where(F.size("lists") >= F.col("needed"))
-        .select(F.col("doc_id").alias("a"), F.explode(F.array_distinct(F.transform(kept, lambda x: x["first"]))).alias("b"))
+        .select("doc_id", F.explode(F.array_distinct(F.transform(kept, lambda x: x["first"]))).alias("group"))
     )
 
 
+class Index:
+    """Inverted index over sets of hashes; a list holds the sets that have one hash, in order."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        _, lists, self.lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.lists = np.split(lists, np.cumsum(self.sizes)[:-1])
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.postings = np.sort(lists * len(sets) + np.repeat(np.arange(len(sets)), self.sizes))
+
+    def merge(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sets in any of the lists, and how many of them hold each."""
+        lengths = self.lengths[lists]
+        places = np.arange(lengths.sum()) + np.repeat(self.begins[lists] - np.cumsum(lengths) + lengths, lengths)
+        return np.unique(self.postings[places] % len(self.sizes), return_counts=True)
+
+    def probe(self, lists: np.ndarray, sets: np.ndarray) -> np.ndarray:
+        """How many of the lists hold each of the sets, by binary search."""
+        sought = lists * len(self.sizes) + sets[:, None]
+        places = np.minimum(np.searchsorted(self.postings, sought), len(self.postings) - 1)
+        return (self.postings[places] == sought).sum(axis=1)
+
+    def similar(self, query: int, apart: np.ndarray, percent: int) -> np.ndarray:
+        """Later sets, among those that are `apart`, with at least `percent` similarity to the query."""
+        lists = self.lists[query]
+        lists = lists[self.lengths[lists] > 1]
+        least = least_overlap(self.sizes[query], percent)
+        if len(lists) < least or not least:
+            return lists[:0]
+        lists = lists[np.argsort(self.lengths[lists], kind="stable")]
+        long = min(least - 1, int(least / (1 + PROBE_COST * np.log2(self.lengths[lists[-1]]))))
+        short = len(lists) - long
+        near, common = self.merge(lists[:short])
+        open_ = (common >= least - long) & (near > query) & apart[near]
+        near, common = near[open_], common[open_]
+        if long and len(near):
+            common = common + self.probe(lists[short:], near)
+        return near[100 * common >= percent * (self.sizes[query] + self.sizes[near] - common)]
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one that links of at least `percent` similarity reach.
 
-    Every set is looked up in an inverted index of all: lists are merged from the shortest on,
-    and sets that occur often enough there are probed for the shingles of the long lists. Sets
-    that are already known to be connected are not looked at again.
+    Sets that are already known to be connected are not compared again.
     """
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    tree = Forest(len(sets))
-    _, rank, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(rank, kind="stable")]
-    begins = np.cumsum(lengths) - lengths
-    bounds = np.append(0, np.cumsum(sizes))
-    ranks = [rank[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    for query, own in enumerate(ranks):
+    index, tree = Index(sets), Forest(len(sets))
+    for query in range(len(sets) - 1):
         roots = tree.roots()
-        if (roots == roots[0]).all():
-            break
-        by_length = own[np.argsort(lengths[own], kind="stable")]
-        short = len(own) - least_overlap(len(own), percent) + 1
-        merge = lambda ranks: np.concatenate([holders[begins[r] : begins[r] + lengths[r]] for r in ranks])
-        near = np.unique(merge(by_length[:short]))
-        near = near[roots[near] != roots[query]]
-        if len(near) > PROBED:
-            common = np.bincount(merge(own), minlength=len(sets))[near]
-        else:
-            common = np.array([np.isin(own, ranks[other], assume_unique=True).sum() for other in near], np.int64)
-        similar = near[100 * common >= percent * (sizes[query] + sizes[near] - common)]
+        similar = index.similar(query, roots != roots[query], percent)
         if len(similar):
             tree.join(np.append(similar, query))
     return tree.roots()
@@ -138,14 +163,13 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     sets = stored(docs.mapInArrow(_describe(words, percent), "doc_id long, n_shingles long, digest binary, needed int, keys array<long>"))
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     equal = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    blocks = components(candidates(filled)).withColumnRenamed("node", "doc_id")
-    members = stored(equal.join(blocks, "doc_id").select("doc_id", "n_shingles", F.col("component").alias("group")))
+    members = stored(candidates(filled).join(equal, "doc_id").select("doc_id", "n_shingles", "group").distinct())
     groups = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles")).where("size > 1")
     parts = F.ceil(F.col("shingles") / TASK_SHINGLES)
     tasks = in_block_pairs(members.join(groups, "group").select("doc_id", "group", "shingles"), parts, "doc_id")
     shards = 1 + (groups.agg(F.sum("shingles")).first()[0] or 0) // SHARD_SHINGLES
     shard = F.when(F.col("parts") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(shards)))
-    links = docs.join(tasks.withColumn("shard", shard), "doc_id").select("shard", "group", "pair", "doc_id", "text").groupBy("shard", "pair")
+    links = docs.join(tasks.withColumn("shard", shard).hint("merge"), "doc_id").select("shard", "group", "pair", "doc_id", "text").groupBy("shard", "pair")
     found = components(links.applyInArrow(_search(words, percent), "a long, b long"))
     classes = equal.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classes = classes.select("digest", F.coalesce("component", "doc_id").alias("component"))

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -155,6 +156,42 @@ def test_mixing(spark, docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixing_is_fair():
+    """Each document is taken as often as its share says, whatever the sizes beside it."""
+    sizes = [900, 300, 299, 40, 40, 7, 1, 1, 0]
+    group = pa.table({"doc_id": list(range(len(sizes))), "size": sizes, "share": [0.2] * 8 + [0.0]})
+    taken = []
+    for seed in range(4000):
+        rows = mixing._settle(str(seed), True)(group).sort_by("doc_id")
+        taken.append(rows["share"].to_pylist())
+    assert set(np.ravel(taken)) == {0.0, 1.0}
+    assert np.abs(np.mean(taken, axis=0)[:8] - 0.2).max() < 0.03
+
+
+def test_targets_stop_at_three_times_the_source(spark):
+    rows = [(1, "a", "one two"), (2, "b", prose(1, 50)), (3, None, prose(2, 48))]
+    targets = mixing.source_targets(mixing.document_sizes(spark.createDataFrame(rows, "doc_id long, source string, text string")))
+    assert {row["source"]: round(row["target"], 6) for row in targets.collect()} == {"a": 6, "b": round(94 * 2 / 3, 6), None: round(94 / 3, 6)}
+
+
+def test_index_finds_similar_sets():
+    """Against all pairs: sets of many sizes, chains of near-copies and one very common part."""
+    rng = np.random.default_rng(4)
+    common = rng.integers(0, 2**63, 60, np.uint64)
+    sets = [np.unique(np.append(rng.integers(0, 2**63, rng.integers(1, 300), np.uint64), common)) for _ in range(60)]
+    for k in range(120):
+        base = sets[rng.integers(0, len(sets))]
+        sets.append(np.unique(np.append(rng.permutation(base)[rng.integers(0, 12) :], rng.integers(0, 2**63, rng.integers(0, 9), np.uint64))))
+    root = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            both = len(np.intersect1d(one, sets[b]))
+            if 100 * both >= 85 * (len(one) + len(sets[b]) - both) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert near_copies.linked(sets, 85).tolist() == root and len(set(root)) < len(root)
+
+
 def test_quality(spark):
     rows = [(k, prose(k, 40) if k % 3 else " ".join(f"{word}###" for word in prose(k, 40).split()), int(k % 3 > 0)) for k in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
