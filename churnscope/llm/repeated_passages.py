@@ -1,6 +1,6 @@
 """Remove every byte that lies in a 100-byte string which also occurs earlier.
 
-Windows of PASSAGE bytes are grouped by their anchor, the 16-byte string in them with the
+Windows of PASSAGE bytes are grouped by their anchor, the 32-byte string in them with the
 smallest hash, so equal windows always share one. Anchors that occur once need no more work, and
 of equal stretches around an anchor only the first does. Stretches that differ are laid out in
 shards, whose suffix arrays bring equal windows together.
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from churnscope.llm.groups import in_block_pairs
@@ -20,11 +21,13 @@ from churnscope.llm.storage import stored
 from churnscope.llm.words import Texts, byte_values, mix, texts_of
 
 PASSAGE = 100
-ANCHOR = 16
+ANCHOR = 32
 #: Stretches of text that one shard holds, about.
 SHARD_STRETCHES = 20_000
 #: Texts that a task looks at together hold about so many bytes; it needs about 70 times as much.
 SLICE_BYTES = 500_000
+#: Stretches that leave a task in one batch.
+CUT_STRETCHES = 5_000
 
 _BYTES = byte_values(31)
 _BASE = 0x9E3779B97F4A7C15
@@ -74,34 +77,34 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             })
 
 
-def suffix_classes(data: np.ndarray, depth: int) -> np.ndarray:
-    """For each place its class among all strings of `depth` bytes: equal strings, equal numbers.
+def suffix_classes(data: np.ndarray, room: np.ndarray, depth: int) -> np.ndarray:
+    """For each place with `depth` bytes of room its class: equal strings of that length, equal numbers.
 
     Suffixes are ranked by eight bytes; then ranks of twice the length come from pairs of
-    ranks, and only suffixes that still share a rank are sorted again.
+    ranks, and only suffixes that still share a rank, and have the room, are sorted again.
     """
     padded = np.append(data, np.zeros(8, np.uint8))
     keys = np.zeros(len(data), np.uint64)
     for k in range(8):
         keys = keys << np.uint64(8) | padded[k : k + len(data)]
-    order, length = np.argsort(keys), 8
-    fresh = np.diff(keys[order], prepend=keys[order[:1]] + np.uint64(1)) != 0
-    rank = np.empty(len(data), np.int64)
-    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(len(data)), 0))
-    open_ = np.arange(len(data))
-    while length < depth:
+    open_, length, rank = np.arange(len(data), dtype=np.int32), 8, np.zeros(len(data), np.int32)
+    while True:
+        order = np.argsort(keys)
+        open_, keys = open_[order], keys[order]
+        fresh = np.append(True, keys[1:] != keys[:-1])
+        places = np.arange(len(keys), dtype=np.int32)
+        old = rank[open_]
+        group = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), places, 0))
+        rank[open_] = old + np.maximum.accumulate(np.where(fresh, places, 0)) - group
+        if length == depth:
+            return rank
         step = min(length, depth - length)
-        open_ = open_[np.bincount(rank, minlength=len(data))[rank[open_]] > 1]
-        after = np.where(open_ + step < len(data), rank[np.minimum(open_ + step, len(data) - 1)] + 1, 0)
-        order = np.argsort(rank[open_] * (len(data) + 1) + after)
-        old, new = rank[open_][order], after[order]
-        changed = np.diff(old, prepend=-1) != 0
-        group = np.maximum.accumulate(np.where(changed, np.arange(len(old)), 0))
-        fresh = changed | (np.diff(new, prepend=-1) != 0)
-        rank = rank.copy()
-        rank[open_[order]] = old + np.maximum.accumulate(np.where(fresh, np.arange(len(old)), 0)) - group
         length += step
-    return rank
+        open_ = open_[~(fresh & np.append(fresh[1:], True))]
+        open_ = open_[room[open_] >= length]
+        if len(open_) == 0:
+            return rank
+        keys = rank[open_].astype(np.int64) * len(data) + rank[open_ + step]
 
 
 def _search(table: pa.Table) -> pa.Table:
@@ -109,10 +112,12 @@ def _search(table: pa.Table) -> pa.Table:
     table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
     doc_ids, starts, windows = (table[name].to_numpy() for name in ("doc_id", "start", "windows"))
     data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
-    begins = np.cumsum(windows + PASSAGE - 1) - (windows + PASSAGE - 1)
+    ends = np.cumsum(windows + PASSAGE - 1)
+    room = np.repeat(ends, windows + PASSAGE - 1) - np.arange(len(data))
     row = np.repeat(np.arange(len(windows)), windows)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-    _, first, own = np.unique(suffix_classes(data, PASSAGE)[begins[row] + inside], return_index=True, return_inverse=True)
+    own, first = suffix_classes(data, room, PASSAGE)[room >= PASSAGE], np.empty(len(data), np.int64)
+    first[own[::-1]] = np.arange(len(row))[::-1]  # of equal windows the earliest is written last
     repeated = np.flatnonzero(first[own] < np.arange(len(row)))
     row, place = row[repeated], starts[row[repeated]] + inside[repeated]
     edge = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
@@ -122,10 +127,18 @@ def _search(table: pa.Table) -> pa.Table:
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-        for k, wanted in enumerate(batch.column("wanted").to_pylist()):
-            rows = [{"doc_id": batch.column("doc_id")[k].as_py(), **one, "bytes": texts[k][one["start"] : one["start"] + one["windows"] + PASSAGE - 1]} for one in wanted]
-            yield pa.RecordBatch.from_pylist(rows, _CUT)
+        texts = batch.column("text").cast(pa.large_binary())
+        owners = pc.list_parent_indices(batch.column("wanted"))
+        wanted = pa.Table.from_struct_array(batch.column("wanted").flatten())
+        wanted = wanted.add_column(0, "doc_id", batch.column("doc_id").take(owners)).add_column(0, "owner", owners)
+        owner, text = None, b""
+        for part in wanted.to_batches(max_chunksize=CUT_STRETCHES):
+            found = []
+            for k, start, windows in zip(*(part.column(name).to_pylist() for name in ("owner", "start", "windows"))):
+                if k != owner:
+                    owner, text = k, texts[k].as_py()
+                found.append(text[start : start + windows + PASSAGE - 1])
+            yield pa.RecordBatch.from_arrays([*(part.column(name) for name in _CUT.names[:-1]), pa.array(found, pa.binary())], schema=_CUT)
 
 
 _CUT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("shard", pa.int64()), ("parts", pa.int64()), ("bytes", pa.binary())])
@@ -133,8 +146,8 @@ _CUT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """doc_id, start and end of byte ranges of docs (doc_id, text) that occur earlier; they may overlap."""
-    docs = docs.where("doc_id is not null and octet_length(text) >= 100")
-    found = docs.mapInArrow(_stretch_rows, "doc_id long, start long, windows long, anchor long, content long")
+    docs = docs.where("doc_id is not null")
+    found = docs.where("octet_length(text) >= 100").mapInArrow(_stretch_rows, "doc_id long, start long, windows long, anchor long, content long")
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
     found = stored(found.join(shared, "anchor"))
     place = F.struct("doc_id", "start")
@@ -182,9 +195,15 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     fall inside a character. Null texts count as empty, rows without doc_id stay whole, and rows that
     share a doc_id are cut alike. Other columns are not read.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select("doc_id", "text")
+    if dict(docs.dtypes)["doc_id"] != "bigint":
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
+    # Texts are dealt out by doc_id once, for the search and for the cuts: both joins read the same shuffle as long
+    # as their plans are alike, so a cast that does nothing must not stand in one of them.
+    cut = docs.where("doc_id is not null").join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
+    whole = docs.where("doc_id is null").withColumn("ranges", F.lit(None).cast(cut.schema["ranges"].dataType))
+    return cut.union(whole).mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
