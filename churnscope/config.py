@@ -22,6 +22,7 @@ LOG_COLUMNS = (KEY, TIME, TYPE, DIRECTION, CHANNEL, AMOUNT, SHOP)
 REQUIRED_COLUMNS = (KEY, TIME, TYPE)
 DIMENSION_COLUMNS = (DIRECTION, CHANNEL, SHOP)
 ORDER_TYPE = "order"
+UNSUBSCRIBE_TYPE, HARD_BOUNCE_TYPE = "emarsys_unsub", "emarsys_hard_bounce"
 
 # The default event set, of vendor-prefixed names: the types whose occurrence counts as activity.
 TOP_10_CHURN_SIGNAL_FEATURES = (

@@ -127,6 +127,19 @@ def extract_incoming(df: DataFrame, as_of, months: int = 36) -> DataFrame:
     )
 
 
+def merge_extracts(stored: DataFrame, extract: DataFrame) -> DataFrame:
+    """The stored log with what a newer, overlapping extract adds.
+
+    An event (a row with the same values in all log columns, null equal to null and NaN to NaN) that
+    one side holds a times and the other b times stays max(a, b) times. So real repeats survive, events
+    too old for the extract stay, and merging the same extract again changes nothing.
+    """
+    both = stored.select(*C.LOG_COLUMNS, F.lit(True).alias("_stored")).union(extract.select(*C.LOG_COLUMNS, F.lit(False)))
+    times = F.greatest(F.count_if("_stored"), F.count_if(~F.col("_stored"))).cast("int")
+    counted = both.groupBy(*C.LOG_COLUMNS).agg(times.alias("_times"))
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*C.LOG_COLUMNS)
+
+
 def slice_events(clean: DataFrame, snapshot, window_days: int = 30, horizon_days: int = 30) -> DataFrame:
     """Label each clean row with the slices it falls in around snapshot S.
 

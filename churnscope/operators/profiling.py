@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import config as C
-from churnscope.functions.expressions import days_between, floor_days, strip
+from churnscope.functions.expressions import days_between, floor_days, moment, strip
 from churnscope.operators.quantiles import exact_quantiles
 
 QUANTILES = (0.5, 0.75, 0.9, 0.95, 0.99)
@@ -186,6 +186,26 @@ def _interpolated(values: Column, qs: Sequence[float]) -> Column:
     return F.percentile(values, F.array(*[F.lit(float(q)) for q in qs]))
 
 
+def inactivity_return_curve(strong: DataFrame, last_time) -> DataFrame:
+    """How likely a customer is still quiet after d days without a strong row (Kaplan-Meier).
+
+    Each active date starts a quiet spell that ends on the customer's next one, or stays open at
+    `last_time`, the end of the log. Open spells count only for the days that were observed. One row for
+    each whole d up to the longest spell; these are as many as the log has days at most.
+    """
+    dates = strong.select(C.KEY, _day(F.col(C.TIME)).alias("day")).distinct()
+    after = F.lead("day").over(Window.partitionBy(C.KEY).orderBy("day"))
+    spells = dates.select(F.datediff(F.coalesce(after, F.to_date(moment(last_time))), "day").alias("quiet_days"), after.isNotNull().alias("returned"))
+    ended = spells.where("quiet_days > 0").groupBy("quiet_days").agg(F.count(F.lit(1)).alias("n"), F.count_if("returned").alias("n_returned"))
+    days = ended.agg(F.max("quiet_days").alias("last")).select(F.explode(F.sequence(F.lit(1), "last")).alias("quiet_days"))
+    left = F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy(F.desc("quiet_days")))
+    table = days.join(ended, "quiet_days", "left").select(
+        "quiet_days", left.alias("n_at_risk"), F.coalesce("n_returned", F.lit(0)).cast("long").alias("n_returned")
+    )
+    still = F.product(1 - F.col("n_returned") / F.col("n_at_risk")).over(Window.orderBy("quiet_days").rowsBetween(Window.unboundedPreceding, 0))
+    return table.withColumn("share_still_quiet", still)
+
+
 def strong_event_gaps(strong: DataFrame, qs: Sequence[float] = QUANTILES) -> DataFrame:
     """Pooled gap distribution: counts, mean, median and upper quantiles (one aggregate)."""
     gap = F.col("gap_days").cast("double")

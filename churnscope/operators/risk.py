@@ -186,3 +186,24 @@ def outcome_by_bucket(scores: DataFrame, strong: DataFrame, runs: list, horizon_
         F.avg(F.col("active").isNull().cast("double")).alias("churn_rate"),
         F.avg(C.PROBABILITY).alias("mean_probability"),
     )
+
+
+def email_contacts(current: DataFrame, clean: DataFrame) -> DataFrame:
+    """High-risk and critical customers of the current scores, whether email reaches them, and their orders.
+
+    A customer who ever unsubscribed is 'unsubscribed', else one with a hard bounce is
+    'undeliverable'; all others are 'reachable', also those the log doesn't know.
+    """
+    at_risk = best_valid_per_key(current.drop(C.SCORED_AT)).withColumn(C.BUCKET, risk_bucket(C.PROBABILITY))
+    ordered = F.col(C.TYPE) == C.ORDER_TYPE
+    known = clean.where(F.col(C.TYPE).isin(C.ORDER_TYPE, C.UNSUBSCRIBE_TYPE, C.HARD_BOUNCE_TYPE)).groupBy(C.KEY).agg(
+        F.bool_or(F.col(C.TYPE) == C.UNSUBSCRIBE_TYPE).alias("left"),
+        F.bool_or(F.col(C.TYPE) == C.HARD_BOUNCE_TYPE).alias("bounced"),
+        F.max(F.when(ordered, F.col(C.TIME))).alias("last_order_time"),
+        F.sum(F.when(ordered, F.col(C.AMOUNT))).alias("revenue"),
+    )
+    status = F.when(F.col("left"), "unsubscribed").when(F.col("bounced"), "undeliverable").otherwise("reachable")
+    return at_risk.where(F.col(C.BUCKET).isin("high", "critical")).join(known, C.KEY, "left").select(
+        C.KEY, C.PROBABILITY, C.BUCKET, status.alias("email_status"), "last_order_time",
+        F.coalesce("revenue", F.lit(0.0)).alias("total_revenue"),
+    )

@@ -30,6 +30,12 @@ def strong_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.strong_event_gaps(cleaning.filter_strong_events(ctx.clean, ctx.event_types))
 
 
+def inactivity_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still inactive after d quiet days, to judge the churn horizon."""
+    ctx = log_context(spark, data_dir)
+    return pr.inactivity_return_curve(cleaning.filter_strong_events(ctx.clean, ctx.event_types), ctx.bounds.max_time)
+
+
 def customer_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution over customers of their mean gap between strong interactions."""
     ctx = log_context(spark, data_dir)

@@ -429,3 +429,24 @@ SELECT model_id, snapshot_time, band, band / 10.0 AS band_lower, (band + 1) / 10
 FROM (SELECT *, CAST(least(floor(churn_probability * 10), 9) AS INTEGER) AS band FROM holdout_predictions)
 GROUP BY model_id, snapshot_time, band
 """
+
+EMAIL_CONTACT_LIST = "WITH " + _CLEAN + f""", {_CURRENT},
+best AS (SELECT external_customerkey AS k, max(churn_probability) AS v FROM current WHERE {_VALID} GROUP BY ALL HAVING v > 0.7)
+SELECT k AS external_customerkey, v AS churn_probability, CASE WHEN v <= 0.85 THEN 'high' ELSE 'critical' END AS risk_bucket,
+       CASE WHEN k IN (SELECT k FROM clean WHERE ty = 'emarsys_unsub') THEN 'unsubscribed'
+            WHEN k IN (SELECT k FROM clean WHERE ty = 'emarsys_hard_bounce') THEN 'undeliverable' ELSE 'reachable' END AS email_status,
+       (SELECT max(t) FROM clean WHERE clean.k = best.k AND ty = 'order') AS last_order_time,
+       coalesce((SELECT sum(amount) FROM clean WHERE clean.k = best.k AND ty = 'order'), 0.0) AS total_revenue
+FROM best
+"""
+
+INACTIVITY_RETURN_CURVE = "WITH " + _CLEAN + """,
+dates AS (SELECT DISTINCT k, t::DATE AS day FROM strong),
+spells AS (SELECT lead(day) OVER (PARTITION BY k ORDER BY day) AS next, coalesce(next, (SELECT max(t)::DATE FROM clean)) - day AS length FROM dates),
+days AS (SELECT unnest(range(1, (SELECT max(length) FROM spells) + 1)) AS d),
+counts AS (SELECT d, count(*) AS at_risk, count(*) FILTER (WHERE length = d AND next IS NOT NULL) AS returned
+           FROM days JOIN spells ON length >= d GROUP BY d)
+SELECT CAST(d AS INTEGER) AS quiet_days, at_risk AS n_at_risk, returned AS n_returned,
+       product(1 - returned / at_risk) OVER (ORDER BY d) AS share_still_quiet
+FROM counts
+"""

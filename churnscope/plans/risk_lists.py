@@ -122,3 +122,13 @@ def score_outcome_by_bucket(spark: SparkSession, data_dir: str, horizon_days: in
     last = moment(ctx.bounds.max_time - dt.timedelta(days=horizon_days))
     runs = [row[0] for row in scores.where(F.col(C.SCORED_AT) <= last).select(C.SCORED_AT).distinct().collect()]
     return risk.outcome_by_bucket(scores, filter_strong_events(ctx.clean, ctx.event_types), runs, horizon_days)
+
+
+def email_contact_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Customers at high risk with their email status; who can be emailed, and who can't, are written apart."""
+    base = out or output_path(spark, "email_contacts")
+    contacts = write_and_reload(spark, risk.email_contacts(_current(spark, data_dir), clean_log(spark, data_dir)), os.path.join(base, "all"))
+    reachable = F.col("email_status") == "reachable"
+    for name, part in (("reachable", contacts.where(reachable)), ("not_reachable", contacts.where(~reachable))):
+        write_table(part.orderBy(F.desc(C.PROBABILITY), F.asc(C.KEY)), os.path.join(base, name))
+    return contacts

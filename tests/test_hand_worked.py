@@ -131,3 +131,38 @@ def test_weights_and_numbers(spark):
     assert tr.balanced_weights({0: 30, 1: 10}) == {0: pytest.approx(2 / 3), 1: 2.0} and tr.balanced_weights({1: 4}) == {1: 0.5}
     odd = spark.createDataFrame([("nan", float("nan"), None), (None, float("-inf"), 3)], "name string, x double, n int")
     assert rows(cleaning.sanitize_numeric(odd)) == [("nan", 0.0, 0), (None, 0.0, 3)]
+
+
+def test_inactivity_return_curve(log):
+    """a is active on days 1, 3, 7 and 32, b on 1, 32 and 42, c on 60, the last day."""
+    found = rows(pr.inactivity_return_curve(log, T(2025, 3, 1, 12)), "quiet_days")
+    assert len(found) == 31 and [row[0] for row in found] == list(range(1, 32))
+    # Spells: 2, 4, 25 and 31, 10 ended; 28 and 18 open.
+    assert [row[1:3] for row in found if row[2]] == [(7, 1), (6, 1), (5, 1), (3, 1), (1, 1)]
+    assert [row[3] for row in found if row[2]] == pytest.approx([6 / 7, 5 / 7, 4 / 7, 8 / 21, 0])
+    assert rows(pr.inactivity_return_curve(log.limit(0), S)) == []
+
+
+def test_email_contacts(spark):
+    events = [("u", S, C.HARD_BOUNCE_TYPE, None), ("u", S, C.UNSUBSCRIBE_TYPE, None), ("h", S, C.HARD_BOUNCE_TYPE, 9.0),
+              ("r", S, "order", 5.0), ("r", S, "order", 5.0), ("r", T(2025, 3, 1), "order", None), ("low", S, "order", 1.0)]
+    current = scores(spark, ("u", 0.9), ("h", 0.85), ("r", 0.8), ("r", 0.71), ("new", 1.0), ("low", 0.7), ("bad", float("nan")), ("over", 1.5))
+    assert rows(risk.email_contacts(current, spark.createDataFrame(events, LOG)), C.KEY) == [
+        ("h", 0.85, "high", "undeliverable", None, 0.0),
+        ("new", 1.0, "critical", "reachable", None, 0.0),
+        ("r", 0.8, "high", "reachable", T(2025, 3, 1), 10.0),
+        ("u", 0.9, "critical", "unsubscribed", None, 0.0),
+    ]
+
+
+def test_merge_extracts(spark):
+    schema = f"{C.KEY} string, {C.TIME} timestamp_ntz, {C.TYPE} string, {C.DIRECTION} string, {C.CHANNEL} string, {C.AMOUNT} double, {C.SHOP} string"
+    event = lambda key, amount=None: (key, S, "open", "incoming", None, amount, "sh-01")
+    table = lambda *events: spark.createDataFrame(events, schema)
+    keys = lambda df: sorted(row[0] or "" for row in df.collect())
+    stored = table(event("old"), event("twice"), event("twice"), event("nan", float("nan")), event(None), event("more"))
+    extract = table(event("twice"), event("nan", float("nan")), event(None), event("more"), event("more"), event("more", 1.0), event("new"))
+    merged = cleaning.merge_extracts(stored, extract)
+    assert keys(merged) == ["", "more", "more", "more", "nan", "new", "old", "twice", "twice"]
+    assert keys(cleaning.merge_extracts(merged, extract)) == keys(merged)
+    assert keys(cleaning.merge_extracts(stored, extract.limit(0))) == keys(stored)
