@@ -269,3 +269,48 @@ def calibration_by_band(df: DataFrame, split: Sequence[str], bands: int = 10, sc
         "observed_churn_rate",
         (F.col("observed_churn_rate") - F.col("mean_probability")).alias("calibration_gap"),
     )
+
+
+def _places(shared: DataFrame, split: Sequence[str], score: str) -> DataFrame:
+    """shared with `<score>_place`: the share of the other class that the score ranks a customer rightly against."""
+    below = (F.col("N") - F.col("neg_above") - F.col("neg") / 2) / F.col("N")
+    above = (F.col("pos_above") + F.col("pos") / 2) / F.col("P")
+    ladder = score_ladder(shared, split, score).where("P > 0 and N > 0")
+    ladder = ladder.select(*split, score, below.alias("_below"), above.alias("_above"))
+    place = F.when(F.col(C.LABEL) == 1, F.col("_below")).otherwise(F.col("_above"))
+    return shared.join(ladder, [*split, score], "left").withColumn(f"{score}_place", place).drop("_below", "_above")
+
+
+def compare_models(predictions: DataFrame, critical: float = 1.96) -> DataFrame:
+    """Per snapshot and pair of models, whether one ranks the customers that both scored truly better.
+
+    This is DeLong's test for paired ROC-AUCs; ties count half. Customers whose labels differ between the
+    models only count in n_conflicting. Without both classes the AUCs are null, and with fewer than two
+    customers of either class so are standard_error and better_model.
+    """
+    split = [C.SNAPSHOT, "model_a", "model_b"]
+    side = lambda name: predictions.select(
+        C.SNAPSHOT, C.KEY, F.col("model_id").alias(f"model_{name}"), F.col(C.LABEL).alias(f"label_{name}"), F.col(C.PROBABILITY).alias(name)
+    )
+    shared = side("a").join(side("b"), [C.SNAPSHOT, C.KEY]).where("model_a < model_b")
+    conflicting = shared.groupBy(*split).agg(
+        F.count_if(F.col("label_a") != F.col("label_b")).alias("n_conflicting")
+    )
+    agreed = shared.where("label_a = label_b").withColumnRenamed("label_a", C.LABEL).select(*split, C.LABEL, "a", "b")
+    churned = F.col(C.LABEL) == 1
+    gain = F.col("a_place") - F.col("b_place")
+    classes = _places(_places(agreed, split, "a"), split, "b").groupBy(*split).agg(
+        F.count_if(churned).alias("n_churned"),
+        F.count_if(~churned).alias("n_retained"),
+        F.avg(F.when(churned, F.col("a_place"))).alias("auc_a"),
+        F.avg(F.when(churned, F.col("b_place"))).alias("auc_b"),
+        F.var_samp(F.when(churned, gain)).alias("v1"),
+        F.var_samp(F.when(~churned, gain)).alias("v0"),
+    )
+    error = F.when((F.col("n_churned") > 1) & (F.col("n_retained") > 1), F.sqrt(F.col("v1") / F.col("n_churned") + F.col("v0") / F.col("n_retained")))
+    better = F.when(F.col("auc_a") > F.col("auc_b"), F.col("model_a")).otherwise(F.col("model_b"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return conflicting.join(classes, split, "left").withColumn("standard_error", error).select(
+        *split, count("n_churned"), count("n_retained"), "n_conflicting", "auc_a", "auc_b", "standard_error",
+        F.when(F.abs(F.col("auc_a") - F.col("auc_b")) > critical * F.col("standard_error"), better).alias("better_model"),
+    )

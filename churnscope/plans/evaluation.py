@@ -62,3 +62,8 @@ def prediction_quality_gate(spark: SparkSession, data_dir: str, min_roc: float |
 def calibration_by_probability_band(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
     """Mean predicted probability against observed churn per probability band and split."""
     return mt.calibration_by_band(_preds(spark, data_dir), SPLIT, bands)
+
+
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot, whether one of two models ranks the same customers truly better, or only by chance."""
+    return mt.compare_models(_preds(spark, data_dir))

@@ -450,3 +450,35 @@ SELECT CAST(d AS INTEGER) AS quiet_days, at_risk AS n_at_risk, returned AS n_ret
        product(1 - returned / at_risk) OVER (ORDER BY d) AS share_still_quiet
 FROM counts
 """
+
+PAIRED_MODEL_COMPARISON = """
+WITH shared AS (
+  SELECT snapshot_time AS s, a.model_id AS ma, b.model_id AS mb, a.churn_label AS y, b.churn_label AS yb,
+         a.churn_probability AS pa, b.churn_probability AS pb
+  FROM holdout_predictions a JOIN holdout_predictions b USING (snapshot_time, external_customerkey) WHERE a.model_id < b.model_id
+),
+ranked AS (
+  SELECT *, sum(y) OVER w AS p, sum(1 - y) OVER w AS n,
+         (sum(1 - y) OVER up_a + n - sum(1 - y) OVER down_a) / 2 AS below_a, (sum(y) OVER down_a + p - sum(y) OVER up_a) / 2 AS above_a,
+         (sum(1 - y) OVER up_b + n - sum(1 - y) OVER down_b) / 2 AS below_b, (sum(y) OVER down_b + p - sum(y) OVER up_b) / 2 AS above_b
+  FROM shared WHERE y = yb
+  WINDOW w AS (PARTITION BY s, ma, mb), up_a AS (PARTITION BY s, ma, mb ORDER BY pa), down_a AS (PARTITION BY s, ma, mb ORDER BY pa DESC),
+         up_b AS (PARTITION BY s, ma, mb ORDER BY pb), down_b AS (PARTITION BY s, ma, mb ORDER BY pb DESC)
+),
+placed AS (
+  SELECT *, CASE WHEN p > 0 AND n > 0 THEN CASE WHEN y = 1 THEN below_a / n ELSE above_a / p END END AS a,
+         CASE WHEN p > 0 AND n > 0 THEN CASE WHEN y = 1 THEN below_b / n ELSE above_b / p END END AS b
+  FROM ranked
+),
+tested AS (
+  SELECT s, ma, mb, sum(y) AS p, sum(1 - y) AS n, avg(a) FILTER (WHERE y = 1) AS auc_a, avg(b) FILTER (WHERE y = 1) AS auc_b,
+         CASE WHEN sum(y) > 1 AND sum(1 - y) > 1
+              THEN sqrt(var_samp(a - b) FILTER (WHERE y = 1) / sum(y) + var_samp(a - b) FILTER (WHERE y = 0) / sum(1 - y)) END AS error
+  FROM placed GROUP BY s, ma, mb
+)
+SELECT s AS snapshot_time, ma AS model_a, mb AS model_b, CAST(coalesce(any_value(p), 0) AS BIGINT) AS n_churned,
+       CAST(coalesce(any_value(n), 0) AS BIGINT) AS n_retained, count(*) FILTER (WHERE y <> yb) AS n_conflicting,
+       any_value(auc_a) AS auc_a, any_value(auc_b) AS auc_b, any_value(error) AS standard_error,
+       any_value(CASE WHEN abs(auc_a - auc_b) > 1.96 * error THEN CASE WHEN auc_a > auc_b THEN ma ELSE mb END END) AS better_model
+FROM shared LEFT JOIN tested USING (s, ma, mb) GROUP BY s, ma, mb
+"""

@@ -166,3 +166,17 @@ def test_merge_extracts(spark):
     assert keys(merged) == ["", "more", "more", "more", "nan", "new", "old", "twice", "twice"]
     assert keys(cleaning.merge_extracts(merged, extract)) == keys(merged)
     assert keys(cleaning.merge_extracts(stored, extract.limit(0))) == keys(stored)
+
+
+def test_compare_models(spark):
+    """Model a ranks all four shared customers rightly, b one pair of four wrongly and one as a tie."""
+    labels = {"p": 1, "q": 1, "r": 0, "s": 0}
+    given = {"a": {"p": 0.9, "q": 0.8, "r": 0.2, "s": 0.1}, "b": {"p": 0.9, "q": 0.5, "r": 0.6, "s": 0.5}}
+    made = [(S, model, key, labels[key], value) for model, values in given.items() for key, value in values.items()]
+    made += [(S, "a", "t", 1, 0.5), (S, "b", "t", 0, 0.5), (S, "a", "alone", 1, 0.5), (T(2025, 3, 1), "a", "p", 0, 0.1), (T(2025, 3, 1), "b", "p", 0, 0.1)]
+    table = spark.createDataFrame(made, f"{C.SNAPSHOT} timestamp_ntz, model_id string, {C.KEY} string, {C.LABEL} int, {C.PROBABILITY} double")
+    first, second = rows(mt.compare_models(table), C.SNAPSHOT)
+    # Under b, p has place 1, q 1/4, r 1/2 and s 3/4.
+    assert first[:6] == (S, "a", "b", 2, 2, 1) and first[6:8] == (1, 0.625) and first[9] is None
+    assert first[8] == pytest.approx(((0.75**2 / 2) / 2 + (0.25**2 / 2) / 2) ** 0.5)
+    assert second == (T(2025, 3, 1), "a", "b", 0, 1, 0, None, None, None, None)
