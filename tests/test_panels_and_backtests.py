@@ -56,6 +56,14 @@ def test_windows_copy_few_cells(spark):
     assert [row[0] for row in reached] == [[14, 15, 16, 17], [16], []]
 
 
+def test_panel_parts_grow_with_the_log(spark):
+    """A task builds the panel rows of a bounded share of the log, each customer's in one place."""
+    log = made_up_log(spark, 400, 25, 60)
+    panel = fe.feature_panel(log, TYPES, A, 30, 1, 2, n_rows=30 * fe.ROWS_PER_TASK)
+    assert panel.rdd.getNumPartitions() == 30
+    assert panel.select(C.KEY, F.spark_partition_id().alias("part")).distinct().groupBy(C.KEY).count().where("count > 1").isEmpty()
+
+
 def test_late_rows_by_hand(spark):
     day = lambda month, d: T(2024, month, d)
     rows = [
