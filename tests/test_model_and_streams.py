@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,15 @@ def planted(spark):
     return spark.createDataFrame(rows, "external_customerkey string, churn_label int, x1 double, x2 double, flat double")
 
 
+def test_packed_inputs_equal_the_design_matrix(spark):
+    rows = spark.createDataFrame([("a", 999, 3, 0.5), ("b", None, 0, float("inf")), ("c", 7, None, None)],
+                                 "external_customerkey string, recency_days long, n_orders long, active_ratio_30d double")
+    expected = {row[0]: list(row)[1:] for row in md.design_matrix(rows).collect()}
+    packed = md.pack_inputs(rows, md.model_inputs(rows), [C.KEY], True)
+    assert {key: np.frombuffer(x).tolist() for key, x in packed.collect()} == {key: pytest.approx(x) for key, x in expected.items()}
+    assert tr.column_stats(packed, md.model_inputs(rows)).low.tolist() == [0, 0, 0]
+
+
 def test_constant_columns_and_scaling(planted):
     const = tr.constant_columns(planted, ["x1", "x2", "flat"])
     assert const == {"flat": 1.0}
