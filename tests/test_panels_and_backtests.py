@@ -1,6 +1,8 @@
 """Panels, late rows, backtests and model promotion on small made-up logs."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import random
 import tempfile
@@ -64,6 +66,18 @@ def test_panel_parts_grow_with_the_log(spark):
     assert panel.select(C.KEY, F.spark_partition_id().alias("part")).distinct().groupBy(C.KEY).count().where("count > 1").isEmpty()
 
 
+def test_only_the_log_sets_how_panel_work_is_split(spark):
+    """No step has the session's number of shuffle partitions, with which tasks would grow with the log."""
+    log, n = made_up_log(spark, 50, 5, 60), 30 * fe.ROWS_PER_TASK
+    late = fe.late_arrival_skew(log, TYPES, A, 30, 0, 1, n_rows=n).explain
+    for explain in (fe.feature_panel(log, TYPES, A, 30, 1, 2, n_rows=n).explain, late):
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            explain()
+        by_customer = [line for line in text.getvalue().splitlines() if "Exchange hashpartitioning(external_customerkey" in line]
+        assert len(by_customer) == 2 and all(", 30)" in line for line in by_customer)
+
+
 def test_late_rows_by_hand(spark):
     day = lambda month, d: T(2024, month, d)
     rows = [
