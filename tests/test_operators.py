@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnscope import config as C
 from churnscope.config import CalendarConfig
+from churnscope.functions.expressions import strip
 from churnscope.operators import cleaning, features as fe, metrics as mt, profiling as pr, risk, snapshots as sn
 from churnscope.operators.sampling import stratified_folds, stratified_split
 
@@ -237,3 +238,9 @@ def test_stratified_split_and_folds(spark):
 def test_calendar_empty_fails(spark):
     with pytest.raises(sn.EmptyCalendarError):
         sn.snapshot_calendar(spark, T(2024, 3, 1), T(2024, 1, 1), CalendarConfig())
+
+
+def test_strip_takes_only_outer_white_space(spark):
+    texts = {" \t\n\r\v\fa b \r\n": "a b", "a \u2028": "a \u2028", "\u00a0a ": "\u00a0a", " \n": "", "": "", None: None}
+    found = spark.createDataFrame([(text,) for text in texts], "s string").select("s", strip("s").alias("t")).collect()
+    assert {row["s"]: row["t"] for row in found} == texts
