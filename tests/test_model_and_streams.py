@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,21 @@ def test_packed_inputs_equal_the_design_matrix(spark):
     assert tr.column_stats(packed, md.model_inputs(rows)).low.tolist() == [0, 0, 0]
 
 
+def test_inputs_are_packed_after_all_are_read():
+    read = []
+
+    def batches():
+        for k in range(3):
+            read.append(k)
+            yield pa.RecordBatch.from_pydict({"key": [f"k{k}"], "n_orders": [float(k)], "recency_days": [400.0]})
+
+    packed = md.packed_batches(batches(), ["log1p", "cap365"], ["key", md.INPUTS])
+    first = next(packed)
+    assert read == [0, 1, 2]
+    rows = [(row["key"], *np.frombuffer(row[md.INPUTS])) for batch in (first, *packed) for row in batch.to_pylist()]
+    assert rows == [(f"k{k}", pytest.approx(np.log1p(k)), 365) for k in range(3)]
+
+
 def test_constant_columns_and_scaling(planted):
     const = tr.constant_columns(planted, ["x1", "x2", "flat"])
     assert const == {"flat": 1.0}
