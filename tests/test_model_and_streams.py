@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnscope import config as C
 from churnscope.operators import cleaning, model as md, training as tr
 from churnscope.operators.model import SingleClassError
+from churnscope.operators.newton import Problem
 from churnscope.streaming import incremental, jobs
 
 
@@ -54,6 +55,12 @@ def test_inputs_are_packed_after_all_are_read():
     assert rows == [(f"k{k}", pytest.approx(np.log1p(k)), 365) for k in range(3)]
 
 
+def test_sigmoids_see_the_margins_of_their_classifier():
+    center, scale, x = np.array([1.0, 2.0]), np.array([2.0, 4.0]), np.array([[3.0, 2.0], [1.0, 10.0]])
+    sigmoid = Problem((0,), center, scale, margin=np.array([0.5, -1.0, 0.25]))
+    assert sigmoid.inputs(x).tolist() == [[0.75, 1.0], [-1.75, 1.0]]
+
+
 def test_constant_columns_and_scaling(planted):
     const = tr.constant_columns(planted, ["x1", "x2", "flat"])
     assert const == {"flat": 1.0}
