@@ -58,6 +58,13 @@ def test_windows_copy_few_cells(spark):
     assert [row[0] for row in reached] == [[14, 15, 16, 17], [16], []]
 
 
+def test_single_tables_copy_a_row_to_few_snapshots(spark):
+    snapshots = [T(2024, 1, 1) + dt.timedelta(days=30 * k) for k in range(40)]
+    row = spark.createDataFrame([(T(2024, 6, 1),)], f"{C.TIME} timestamp_ntz")
+    held_by = row.select(fe._held_by(F.array(*[F.lit(s).cast("timestamp_ntz") for s in snapshots]), C.DEFAULT_FEATURES)).first()[0]
+    assert held_by == [s for s in snapshots if T(2024, 5, 2) <= s < T(2024, 8, 30)] and len(held_by) == 4
+
+
 def test_panel_parts_grow_with_the_log(spark):
     """A task builds the panel rows of a bounded share of the log, each customer's in one place."""
     log = made_up_log(spark, 400, 25, 60)
