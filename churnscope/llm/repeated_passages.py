@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from churnscope.llm.groups import in_block_pairs
 from churnscope.llm.storage import stored
@@ -148,8 +148,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """doc_id, start and end of byte ranges of docs (doc_id, text) that occur earlier; they may overlap."""
     docs = docs.where("doc_id is not null")
     found = docs.where("octet_length(text) >= 100").mapInArrow(_stretch_rows, "doc_id long, start long, windows long, anchor long, content long")
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = stored(found.join(shared, "anchor"))
+    # Counted beside the rows, not joined to them, so that texts are hashed only once.
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
+    found = stored(found.withColumn("sharing", sharing).where("sharing > 1").drop("sharing"))
     place = F.struct("doc_id", "start")
     firsts = stored(found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first")))
     copies = found.join(firsts, ["anchor", "content"]).where(place > F.struct("first.doc_id", "first.start"))

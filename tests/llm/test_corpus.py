@@ -256,3 +256,14 @@ def test_empty_table(docs, operator):
 def test_token_checksum(spark, docs):
     piece = packing.pack(docs).select("ids", F.crc32("ids").alias("crc")).first()
     assert piece["crc"] == zlib.crc32(bytes(piece["ids"])) and os.path.exists(default_tokenizer())
+
+
+def test_passages_hash_texts_once(spark, monkeypatch):
+    from churnscope.llm import repeated_passages as passages
+
+    plans, keep = [], passages.stored
+    monkeypatch.setattr(passages, "stored", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or keep(rows))
+    text = " ".join(f"made up word {k}" for k in range(30))
+    docs = spark.createDataFrame([(1, text), (2, "x" + text)], "doc_id long, text string")
+    assert {row["doc_id"] for row in passages.repeated_ranges(docs).collect()} == {2}
+    assert plans[0].count("MapInArrow") == 1
