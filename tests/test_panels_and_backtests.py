@@ -50,6 +50,22 @@ def test_panel_with_uneven_windows(spark):
     assert found.count() > 100 and found.where("n_left <> 1 or n_right <> 1 or n_different <> 0").isEmpty()
 
 
+def test_panels_do_not_copy_cells(spark):
+    """Spark hands each cell over once; copies for every snapshot took most of a panel's time and memory."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        fe.feature_panel(made_up_log(spark, 50, 5, 60), TYPES, A, 30, 1, 2, n_rows=50).explain()
+    assert "MapInArrow" in text.getvalue() and not any(step in text.getvalue() for step in ("Generate", "Window", "Sort "))
+
+
+def test_packed_panel_holds_the_same_inputs(spark):
+    log, args = made_up_log(spark, 400, 25, 200), (TYPES, A, 30, 0, 4)
+    plain, packed = (fe.feature_panel(log, *args, n_rows=400, packed=packed) for packed in (False, True))
+    expected = md.pack_inputs(plain, md.model_inputs(plain), (C.KEY, C.SNAPSHOT, C.LABEL), True)
+    assert packed.columns == expected.columns and packed.count() > 50
+    assert sorted(map(tuple, packed.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_windows_copy_few_cells(spark):
     """An old cell reaches the snapshots whose windows hold it, and not every later one."""
     cells = spark.createDataFrame([(500, OPEN), (500, None), (-10, OPEN)], "_d long, _type string")
