@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnscope import config as C
 from churnscope.operators import cleaning, model as md, training as tr
 from churnscope.operators.model import SingleClassError
+from churnscope.operators import newton
 from churnscope.operators.newton import Problem
 from churnscope.streaming import incremental, jobs
 
@@ -206,3 +207,16 @@ def test_watermark_drops_late_rows(spark):
     rows = spark.read.parquet(os.path.join(base, "out")).collect()
     first_hour = [r for r in rows if r["hour_start"] == t0]
     assert len(first_hour) == 1 and first_hour[0]["n_events"] == 1
+
+
+def test_sigmoids_are_fitted_to_stored_margins(spark, planted, monkeypatch):
+    """Passes over all inputs are for the classifiers; a sigmoid needs one number a row."""
+    read, fit = [], newton.fit
+
+    def noted(rows, problems):
+        read.append({len(x[0]) for batch in rows.toArrow().to_batches() for _, _, x in newton.training_parts(batch)})
+        return fit(rows, problems)
+
+    monkeypatch.setattr(newton, "fit", noted)
+    tr.fit_calibrated(planted, ["x1", "x2"], C.PRODUCTION_MODEL, "m", transforms=False)
+    assert read == [{2}, {1}]
